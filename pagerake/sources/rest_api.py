@@ -40,7 +40,7 @@ from pyspark.sql.datasource import (
     InputPartition,
     SimpleDataSourceStreamReader,
 )
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from ..fetch import (
     PAGE_SCHEMA,
@@ -136,10 +136,15 @@ class RestApiDataSource(DataSource):
         return CursorStreamReader(spec)
 
 
+def _expected_types(spec: Spec) -> list:
+    if _schema_of(spec) == VALUE_SCHEMA:
+        return [StringType()]
+    return [StringType(), LongType(), StringType(), IntegerType(), IntegerType(), StringType()]
+
+
 def _check_schema(schema: StructType, spec: Spec) -> None:
     """A user schema may rename the single value column; any other shape is rejected."""
-    expected = StructType.fromDDL(_schema_of(spec))
-    if [f.dataType for f in schema.fields] != [f.dataType for f in expected.fields]:
+    if [f.dataType for f in schema.fields] != _expected_types(spec):
         raise ValueError(
             f"the rest_api source returns {_schema_of(spec)}; parse records with "
             "pagerake.parse_records instead of a reader schema"
