@@ -15,7 +15,9 @@ import email.utils
 import gzip
 import importlib
 import json
+import os
 import re
+import sys
 import ssl as _ssl
 import time
 import zlib
@@ -243,9 +245,43 @@ def place_value(spec: Spec, request: Request, value: str) -> Request:
 # --------------------------------------------------------------------------
 
 
+# Transports registered by name in this process (see ``register_transport``).
+_TRANSPORTS: dict = {}
+
+
+def register_transport(name: str, factory) -> None:
+    """Register a ``requests`` adapter factory under a name usable as the ``transport`` option.
+
+    The registry travels with the pickled fetch code, so the name resolves in
+    every Python process Spark starts, not only where the factory's module is
+    importable.
+    """
+    _TRANSPORTS[name] = factory
+
+
+def _add_shipped_zips() -> None:
+    """Put zips shipped with ``addPyFile`` on ``sys.path`` in Python processes Spark starts without them."""
+    try:
+        from pyspark import SparkFiles
+
+        root = SparkFiles.getRootDirectory()
+    except Exception:
+        return
+    for folder, _dirs, files in os.walk(root):
+        for name in files:
+            path = os.path.join(folder, name)
+            if name.endswith(".zip") and path not in sys.path:
+                sys.path.insert(1, path)
+    importlib.invalidate_caches()
+
+
 def _import_object(path: str) -> Any:
     module, _, attr = path.partition(":")
-    obj = importlib.import_module(module)
+    try:
+        obj = importlib.import_module(module)
+    except ModuleNotFoundError:
+        _add_shipped_zips()
+        obj = importlib.import_module(module)
     for part in attr.split(".") if attr else []:
         obj = getattr(obj, part)
     return obj
@@ -289,7 +325,7 @@ def open_session(spec: Spec):
     if spec.ssl:
         session.mount("https://", _tls_adapter(spec))
     if spec.transport:
-        factory = _import_object(spec.transport)
+        factory = _TRANSPORTS.get(spec.transport) or _import_object(spec.transport)
         adapter = factory(spec.transport_args) if spec.transport_args is not None else factory()
         session.mount("http://", adapter)
         session.mount("https://", adapter)

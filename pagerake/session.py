@@ -4,10 +4,12 @@ table function, and find the shared folder for landed tables and checkpoints."""
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[tuple[int, str]] = set()
@@ -39,14 +41,16 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
     _SHIPPED.add(key)
 
 
-def register(spark: SparkSession) -> None:
+def register(spark: SparkSession, force: bool = False) -> None:
     """Register the ``rest_api`` data source and the ``fetch_chain`` SQL table function."""
     from .operators.fetch_pages import FetchChain
     from .sources.rest_api import RestApiDataSource
 
     ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+    # Stream sources are unpickled before shipped files are importable; ship their code by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     key = id(spark._jsparkSession)
-    if key in _REGISTERED:
+    if key in _REGISTERED and not force:
         return
     spark.dataSource.register(RestApiDataSource)
     spark.udtf.register("fetch_chain", FetchChain)
@@ -77,3 +81,14 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 def ship_self(spark: SparkSession) -> None:
     """Ship this package to executors; called by every job that runs Python inside tasks."""
     ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
+def use_transport(spark: SparkSession, name: str, factory) -> None:
+    """Make ``transport=<name>`` resolve to ``factory`` in every Python process of this session."""
+    from .fetch import register_transport
+
+    module = sys.modules.get(getattr(factory, "__module__", ""), None)
+    if module is not None and not module.__name__.startswith(("requests", "urllib3")):
+        cloudpickle.register_pickle_by_value(module)
+    register_transport(name, factory)
+    register(spark, force=True)

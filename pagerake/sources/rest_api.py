@@ -33,6 +33,7 @@ import json
 from dataclasses import dataclass
 from typing import Iterator
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -127,7 +128,8 @@ class RestApiDataSource(DataSource):
         spec = self._spec()
         _check_schema(schema, spec)
         if not range_mode(spec):
-            raise NotImplementedError("cursor streams use the simple stream reader")
+            raise PySparkNotImplementedError(
+                errorClass="NOT_IMPLEMENTED", messageParameters={"feature": "page-range reading of cursor streams"})
         return PageRangeStreamReader(spec)
 
     def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
