@@ -173,6 +173,8 @@ class Request:
 
     @property
     def url(self) -> str:
+        if re.match(r"(?i)^https?://", self.endpoint or ""):
+            return self.endpoint.strip()
         return join_url(self.base_url, self.endpoint)
 
 
@@ -229,9 +231,7 @@ def place_value(spec: Spec, request: Request, value: str) -> Request:
         if re.match(r"(?i)^https?://", value):
             if not same_origin(value, request.base_url):
                 raise FetchError("next link points to another origin; not followed with the chain's credentials")
-            parts = urlsplit(value)
-            path = parts.path + (f"?{parts.query}" if parts.query else "")
-            return replace(request, endpoint=path)
+            return replace(request, endpoint=value)
         return replace(request, endpoint=value)
     if loc == "headers":
         return replace(request, headers=merge_headers(request.headers, {spec.attr_name: value}))

@@ -239,3 +239,18 @@ def record_keys_scan(spark: SparkSession, base_url: str, options: Mapping[str, s
                      key: str) -> DataFrame:
     """The ``key`` field of every record read (for scans bounded by a page limit)."""
     return parse_records(scan(spark, base_url, options), path, schema).select(key)
+
+
+FETCHED_CHAIN_COLUMNS = ("chain_id", "page_index", "request_value", "status", "error_present", "value")
+
+
+def fetch_chain_table(requests_df: DataFrame, options: Mapping[str, str], partitions: int | None = None
+                      ) -> DataFrame:
+    """Fetch every chain of a request table (one chain per row, rows in parallel, failures kept as rows),
+    land the pages with metadata as a table, and return one row per request sent."""
+    spark = requests_df.sparkSession
+    opts = {**dict(options), "onError": "keep", "includeMetadata": "true"}
+    pages = fetch_pages(requests_df, opts, partitions=partitions)
+    landed = persist_table(spark, pages, "chain_pages")
+    return landed.select("chain_id", "page_index", "request_value", "status",
+                         F.col("error").isNotNull().alias("error_present"), "value")
