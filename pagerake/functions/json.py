@@ -57,9 +57,16 @@ def at_dynamic_path(v: Column, path: Column) -> Column:
     )
 
 
-def record_array(v: Column, path: Column) -> Column:
-    """Records at a path: the array's elements, or the value itself when it is an object."""
-    node = at_dynamic_path(v, path)
+def record_array(v: Column, path: Column, known_paths: list[str] | None = None) -> Column:
+    """Records at a path: the array's elements, or the value itself when it is an object.
+
+    With ``known_paths`` (the distinct paths of a small spec table) each path is
+    read with a literal ``variant_get``; otherwise the path is walked per row.
+    """
+    if known_paths:
+        node = F.coalesce(*[F.when(path == p, F.try_variant_get(v, p, "variant")) for p in known_paths])
+    else:
+        node = at_dynamic_path(v, path)
     as_array = F.try_variant_get(node, "$", "array<variant>")
     return F.when(path.isNull() | node.isNull(), F.lit(None)).when(
         as_array.isNotNull(), as_array

@@ -28,10 +28,13 @@ def good(value: str = "value") -> Column:
 
 
 def with_good(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("is_good", F.coalesce(good(), F.lit(False)))
+    """Adds ``v`` (the body parsed once into a variant) and ``is_good``."""
+    parsed_body = pages.withColumn("v", F.try_parse_json("value"))
+    ok = (F.col("status") == 200) & F.col("error").isNull() & F.col("v").isNotNull()
+    return parsed_body.withColumn("is_good", F.coalesce(ok, F.lit(False)))
 
 
-def winners(pages: DataFrame, good_only: bool) -> DataFrame:
+def winners(pages: DataFrame, good_only: bool, keep_parsed: bool = False) -> DataFrame:
     """One row per (chain_id, page_index): the freshest good copy.
 
     Order: good rows first (unless only good rows are kept), then latest
@@ -44,7 +47,8 @@ def winners(pages: DataFrame, good_only: bool) -> DataFrame:
     order = [F.col("is_good").desc(), F.col("fetched_at").desc(), F.col("run_id").desc(),
              F.col("value").cast("binary").asc_nulls_last()]
     w = Window.partitionBy("chain_id", "page_index").orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    out = df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return out if keep_parsed else out.drop("v")
 
 
 def chain_specs(chains: DataFrame, spec_rows: DataFrame) -> DataFrame:

@@ -28,9 +28,16 @@ def spec_paths(spark: SparkSession, folder: str) -> DataFrame:
     return chain_requests(spark, folder, "chain_id", "spec_id").join(s, "spec_id")
 
 
-def page_records(pages: DataFrame, keep: list[str]) -> DataFrame:
+def known_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Distinct record paths of the spec table (one small row per API resource)."""
+    rows = specs(spark, folder).where("valid AND records_path IS NOT NULL").select("records_path").distinct()
+    return sorted(r["records_path"] for r in rows.collect())
+
+
+def page_records(pages: DataFrame, keep: list[str], paths: list[str] | None = None) -> DataFrame:
     """Records of pages that carry ``records_path``: ``keep`` columns, record_pos and the record variant."""
-    exploded = pages.select(*keep, F.posexplode(record_array(parsed("value"), F.col("records_path"))).alias(
+    body = F.col("v") if "v" in pages.columns else parsed("value")
+    exploded = pages.select(*keep, F.posexplode(record_array(body, F.col("records_path"), paths)).alias(
         "record_pos", "rec"))
     return exploded.where(is_object(F.col("rec"))).withColumn("record_pos", F.col("record_pos").cast("int"))
 
@@ -55,9 +62,10 @@ def record_fields(rec: Column) -> list[Column]:
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every page winner as variants, with the page's fetched_at and run_id."""
-    w = winners(page_log(spark, folder, *PAGE_LOG_COLUMNS), good_only=True)
+    w = winners(page_log(spark, folder, *PAGE_LOG_COLUMNS), good_only=True, keep_parsed=True)
     pages = w.join(spec_paths(spark, folder), "chain_id")
-    return page_records(pages, ["spec_id", "chain_id", "account_id", "page_index", "run_id", "fetched_at"])
+    return page_records(pages, ["spec_id", "chain_id", "account_id", "page_index", "run_id", "fetched_at"],
+                        known_paths(spark, folder))
 
 
 def typed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +140,7 @@ def run_content_diff(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(F.col("side") == "last", F.col("value"))).alias("last_value"),
     ).withColumn("same_body", F.col("first_value") == F.col("last_value"))
     sides = ends.join(spec_paths(spark, folder), "chain_id")
-    recs = page_records(sides, ["chain_id", "page_index", "side"]).select(
+    recs = page_records(sides, ["chain_id", "page_index", "side"], known_paths(spark, folder)).select(
         "chain_id", "page_index", "side", F.try_variant_get("rec", "$.id", "string").alias("record_id"),
         F.to_json("rec").alias("canonical"))
     recs = recs.where(F.col("record_id").isNotNull()).groupBy("chain_id", "page_index", "record_id").agg(
@@ -223,8 +231,9 @@ def field_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_size_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Records and bytes per page for each API, to size pages and task memory."""
-    w = winners(page_log(spark, folder, *PAGE_LOG_COLUMNS), good_only=True).join(spec_paths(spark, folder), "chain_id")
-    items = record_array(parsed("value"), F.col("records_path"))
+    w = winners(page_log(spark, folder, *PAGE_LOG_COLUMNS), good_only=True, keep_parsed=True).join(
+        spec_paths(spark, folder), "chain_id")
+    items = record_array(F.col("v"), F.col("records_path"), known_paths(spark, folder))
     n_records = F.coalesce(F.size(F.filter(items, lambda r: is_object(r))), F.lit(0))
     sized = w.select("spec_id", n_records.alias("n_records"), F.octet_length("value").alias("n_bytes"))
     sized = sized.withColumn("n_records", F.when(F.col("n_records") < 0, 0).otherwise(F.col("n_records")))
