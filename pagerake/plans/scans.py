@@ -16,7 +16,7 @@ from typing import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..fetch import PAGE_COLUMNS
+from ..fetch import PAGE_COLUMNS, range_mode
 from ..functions.json import parsed
 from ..functions.records import parse_records
 from ..operators.fetch_pages import fetch_pages
@@ -36,9 +36,16 @@ PARTS_SCHEMA = ("p_partkey bigint, p_name string, p_brand string, p_type string,
 
 
 def scan(spark: SparkSession, base_url: str, options: Mapping[str, str]) -> DataFrame:
-    """The API as a table of pages (the registered ``rest_api`` source)."""
+    """The API as a table of pages (the registered ``rest_api`` source).
+
+    A chain scan is one task by nature (each request needs the previous
+    response); its pages are spread over the cluster before they are parsed.
+    """
     register(spark)
-    return spark.read.format("rest_api").options(**dict(options)).load(base_url)
+    pages = spark.read.format("rest_api").options(**dict(options)).load(base_url)
+    if not range_mode(load_spec(dict(options), base_url)):
+        pages = pages.repartition(spark.sparkContext.defaultParallelism)
+    return pages
 
 
 def status_revenue(orders: DataFrame) -> DataFrame:
