@@ -53,19 +53,41 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
-def append_distinct(target: str, columns: list[str]) -> Callable[[DataFrame, int], None]:
-    """Append rows (all ``columns`` equal, nulls equal) not yet in ``target``; the table is the state."""
+def append_distinct(target: str, columns: list[str], day_column: str, buckets: int = 32
+                    ) -> Callable[[DataFrame, int], None]:
+    """Append rows (all ``columns`` equal, nulls equal) not yet in ``target``; the table is the state.
+
+    The table is partitioned by the day of ``day_column`` and a hash bucket of
+    the row, and a batch reads back only the partitions its own rows fall in,
+    so the work per batch follows the batch, not the table (late rows included).
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).dropDuplicates().withColumn("_h", F.xxhash64(*columns))
+        rows = (batch.select(*columns).dropDuplicates()
+                .withColumn("_h", F.xxhash64(*columns))
+                .withColumn("part_day", F.to_date(day_column))
+                .withColumn("part_bucket", F.pmod(F.col("_h"), F.lit(buckets)).cast("int")))
         if _exists(batch, target):
-            seen = batch.sparkSession.read.parquet(target).select(*columns).withColumn("_h", F.xxhash64(*columns))
+            touched = rows.select("part_day", "part_bucket").distinct().collect()
+            scope = _any([(F.col("part_day").eqNullSafe(F.lit(r["part_day"])) &
+                           (F.col("part_bucket") == r["part_bucket"])) for r in touched])
+            seen = batch.sparkSession.read.parquet(target).where(scope).select(*columns).withColumn(
+                "_h", F.xxhash64(*columns))
             cond = (rows["_h"] == seen["_h"]) & _all([rows[c].eqNullSafe(seen[c]) for c in columns])
             rows = rows.join(seen, cond, "left_anti")
-        rows.drop("_h").checkpoint().write.mode("append").parquet(target)
+        rows.drop("_h").checkpoint().write.mode("append").partitionBy("part_day", "part_bucket").parquet(target)
     return sink
 
 
-def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 16
+def _any(conditions: list[Column]) -> Column:
+    if not conditions:
+        return F.lit(False)
+    out = conditions[0]
+    for cond in conditions[1:]:
+        out = out | cond
+    return out
+
+
+def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 64
                   ) -> Callable[[DataFrame, int], None]:
     """Merge the newest row per ``key`` (by ``order``) into ``target``; an older row never wins."""
     def newest(df: DataFrame) -> DataFrame:
