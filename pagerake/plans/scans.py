@@ -96,8 +96,12 @@ def cursor_counts_per_row(requests_df: DataFrame, options: Mapping[str, str], ke
 
 def lookup_bodies(requests_df: DataFrame, options: Mapping[str, str], key: str,
                   partitions: int | None = None) -> DataFrame:
-    """One unpaginated request per row (the row's ``endpoint``); the decoded body per ``key``."""
-    return fetch_pages(requests_df, options, partitions=partitions).select(key, "value")
+    """One unpaginated request per row (the row's ``endpoint``); the decoded body per ``key``.
+
+    Like a left join: a row whose request fails keeps its key with a null body.
+    """
+    opts = {**dict(options), "onError": "keep"}
+    return fetch_pages(requests_df, opts, partitions=partitions).select(key, "value")
 
 
 def echo_projection(requests_df: DataFrame, options: Mapping[str, str], key: str,
