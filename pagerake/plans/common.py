@@ -49,9 +49,3 @@ def winners(pages: DataFrame, good_only: bool, keep_parsed: bool = False) -> Dat
     w = Window.partitionBy("chain_id", "page_index").orderBy(*order)
     out = df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
     return out if keep_parsed else out.drop("v")
-
-
-def chain_specs(chains: DataFrame, spec_rows: DataFrame) -> DataFrame:
-    """Each chain with its spec's settings (left join; ``spec_found`` tells a known spec)."""
-    s = spec_rows.withColumn("spec_found", F.lit(True))
-    return chains.join(s, "spec_id", "left").withColumn("spec_found", F.coalesce("spec_found", F.lit(False)))

@@ -29,7 +29,6 @@ only when its body changed; consumers keep the latest version per
 from __future__ import annotations
 
 import hashlib
-import json
 from dataclasses import dataclass
 from typing import Iterator
 
@@ -324,7 +323,3 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
 
     def commit(self, end: dict) -> None:
         pass
-
-
-def offset_json(offset: dict) -> str:
-    return json.dumps(offset, sort_keys=True)
