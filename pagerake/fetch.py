@@ -137,8 +137,11 @@ def next_value(spec: Spec, current: str | None, token: str) -> str | None:
         if current is None:
             return None
         if spec.add_days is not None:
+            text = current.strip()
+            if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+                return None
             try:
-                day = _dt.date.fromisoformat(current.strip()[:10])
+                day = _dt.date.fromisoformat(text)
             except ValueError:
                 return None
             return (day + _dt.timedelta(days=spec.add_days)).isoformat()

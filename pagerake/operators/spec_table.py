@@ -34,7 +34,8 @@ from ..spec import (
 SPEC_TABLE_SCHEMA = (
     "spec_id bigint, base_url string, records_path string, spec_json string, parsed boolean, "
     "valid boolean, reason string, page_type string, paginated boolean, location string, "
-    "attr_name string, inc_step bigint, add_days int, token_key string, op string, operand string, "
+    "attr_name string, inc_step bigint, add_days int, template string, regex string, replacement string, "
+    "token_key string, op string, operand string, "
     "paginator_object boolean, filter_text string, legacy boolean, declared_op string, declared_value string, "
     "method string, endpoint string, params map<string,string>, headers map<string,string>, "
     "data map<string,string>, cookies map<string,string>, ssl map<string,string>, "
@@ -90,6 +91,9 @@ def describe_spec(spec_id: int, base_url: str | None, records_path: str | None,
         attr_name=attr.get("attrName"),
         inc_step=_int(attr.get("incStep"), 1),
         add_days=_int(attr.get("addDays"), None),
+        template=attr.get("template"),
+        regex=attr.get("regex"),
+        replacement=attr.get("replacement", "") if attr.get("regex") is not None else None,
         token_key=pag.get("key"),
         op=predicate[0] if predicate else None,
         operand=predicate[1] if predicate else None,

@@ -23,7 +23,7 @@ from ..operators.fetch_pages import fetch_pages
 from ..session import new_table_path, register
 from ..spec import load_spec
 from .common import persist_table
-from .paging import with_page_state
+from .paging import page_state_of
 
 # Record shape of the orders API (one order per element of $.data).
 ORDERS_SCHEMA = ("o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
@@ -211,12 +211,7 @@ def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str
     run1 = scan(spark, base_url, {**dict(options), "includeMetadata": "true", "numValues": str(first_run_pages)})
     run1.withColumn("run_no", F.lit(1)).write.parquet(path)
     landed = spark.read.parquet(path)
-    state = with_page_state(landed.select(
-        *PAGE_COLUMNS,
-        F.lit(spec.token_key).alias("token_key"), F.lit(spec.op).alias("op"), F.lit(spec.operand).alias("operand"),
-        F.lit(spec.paging_type).alias("page_type"), F.lit(spec.inc_step).cast("bigint").alias("inc_step"),
-        F.lit(spec.add_days).cast("int").alias("add_days"),
-    ))
+    state = page_state_of(landed.select(*PAGE_COLUMNS), spec)
     last = state.orderBy(F.col("page_index").desc()).limit(1).select("page_index", "has_next", "next_value").collect()
     if last and last[0]["has_next"] and last[0]["next_value"] is not None:
         resumed = dict(options)
