@@ -73,12 +73,21 @@ def record_array(v: Column, path: Column, known_paths: list[str] | None = None)
     ).when(is_object(node), F.array(node))
 
 
+# Epoch microseconds of 0001-01-01 and 9999-12-31 23:59:59.999999, the range a timestamp can hold.
+_MIN_MICROS = -62135596800000000
+_MAX_MICROS = 253402300799999999
+
+
 def epoch_micros_to_ntz(micros: Column) -> Column:
-    """UTC wall time of an epoch instant as ``timestamp_ntz``, independent of the session time zone."""
-    seconds = (micros / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), seconds
-    )
+    """UTC wall time of an epoch instant as ``timestamp_ntz``, independent of the session time zone.
+
+    Instants outside the representable range give null instead of failing the job.
+    """
+    in_range = micros.between(F.lit(_MIN_MICROS), F.lit(_MAX_MICROS))
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    rest = (micros - days.cast("bigint") * F.lit(86_400_000_000)) / F.lit(1_000_000)
+    interval = F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+    return F.when(in_range, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + interval)
 
 
 _ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}:?\d{2})$"
@@ -92,7 +101,7 @@ def utc_time(v: Column) -> Column:
     instant = F.unix_micros(text.try_cast("timestamp"))
     from_text = F.when(text.rlike(_ISO_WITH_ZONE), epoch_micros_to_ntz(instant))
     millis = F.try_variant_get(v, "$", "double")
-    from_number = epoch_micros_to_ntz(F.round(millis * 1000).cast("bigint"))
+    from_number = epoch_micros_to_ntz(F.round(millis * 1000).try_cast("bigint"))
     return F.when(kind == "string", from_text).when(kind == "number", from_number)
 
 
