@@ -2,9 +2,9 @@
 
 ``page_log`` (one row per fetched page), ``fetch_attempts`` (one row per HTTP
 attempt), ``chain_requests`` (the request table, one row per chain) and
-``api_specs`` (one spec file per API resource), plus source tables that
-stand-in APIs are built from.  Each reader selects only what the caller asks
-for, so Parquet column pruning and filter pushdown reach the scan.
+``api_specs`` (one spec file per API resource).  Each reader selects only
+what the caller asks for, so Parquet column pruning and filter pushdown reach
+the scan.
 """
 
 from __future__ import annotations
