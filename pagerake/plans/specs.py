@@ -3,6 +3,8 @@ tests and stored credentials."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,31 @@ CREDENTIAL_PARAMS = ("api_key", "key", "token", "access_token", "password", "sec
 CREDENTIAL_SSL = ("identityPassword", "trustPassword")
 
 
+_SPEC_TABLES: dict = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Length, file count and modification time of a table path, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def specs(spark: SparkSession, folder: str) -> DataFrame:
-    return spec_table(api_specs(spark, folder, "spec_id", "base_url", "records_path", "spec_json"))
+    """The spec-file table parsed and validated, written once per session and table version.
+
+    Spec files are a small dimension table; parsing them is Python work, so
+    the typed table is kept and reused by every job of the session until the
+    spec files change.
+    """
+    path = os.path.join(folder, "api_specs.parquet")
+    key = (id(spark._jsparkSession), path, _fingerprint(spark, path))
+    if key not in _SPEC_TABLES:
+        parsed = spec_table(api_specs(spark, folder, "spec_id", "base_url", "records_path", "spec_json"))
+        _SPEC_TABLES[key] = persist_table(spark, parsed, "spec_table")
+    return _SPEC_TABLES[key]
 
 
 def spec_file_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Micro-batch sinks that make streaming results exact and restartable.
-
-Each sink is idempotent for a replayed micro-batch, so a restart on the same
-checkpoint neither loses nor doubles input:
-
-* :func:`append_batches` lands each batch in its own ``batch_id`` partition
-  (a replay overwrites only that partition);
-* :func:`overwrite_each_batch` replaces a table with the complete result of a
-  stateful aggregation;
-* :func:`append_distinct` appends rows not already in the table (the table is
-  the de-duplication state);
-* :func:`upsert_latest` merges the newest version per key into a table
-  bucketed by key, rewriting only the buckets a batch touches.
+"""Micro-batch sinks that make streaming results exact and restartable without
+ever deleting or overwriting earlier output.
+
+Every micro-batch writes into its own folder ``<target>/batch_id=<id>``; a
+folder with a ``_SUCCESS`` marker is a landed batch, and a replayed batch
+whose folder is already landed is skipped.  Output is only ever added, so a
+restart on the same checkpoint neither loses nor doubles input.
+
+* :func:`append_batches` lands each batch's rows;
+* :func:`complete_each_batch` lands each batch's complete result of a stateful
+  aggregation (read the newest with :func:`read_newest_batch`);
+* :func:`append_distinct` lands only rows not landed before (the landed rows
+  are the de-duplication state, read back only for the days and buckets a
+  batch touches);
+* :func:`upsert_latest` lands, per batch, the new newest row of every key in
+  the hash buckets the batch touches (read the current table with
+  :func:`read_latest_buckets`).
 """
 
 from __future__ import annotations
@@ -18,32 +22,79 @@ from __future__ import annotations
 import os
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _exists(df_or_spark, path: str) -> bool:
-    spark = df_or_spark.sparkSession if isinstance(df_or_spark, DataFrame) else df_or_spark
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _landed(spark: SparkSession, path: str) -> bool:
+    fs, _ = _fs(spark, path)
+    return fs.exists(_fs(spark, os.path.join(path, "_SUCCESS"))[1])
+
+
+def batch_path(target: str, batch_id: int) -> str:
+    return os.path.join(target, f"batch_id={batch_id}")
+
+
+def landed_batches(spark: SparkSession, target: str) -> list[int]:
+    """Ids of the batches landed under ``target`` (folders with a success marker), ascending."""
+    fs, hpath = _fs(spark, target)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id=") and _landed(spark, str(status.getPath())):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _land(batch: DataFrame, target: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    path = batch_path(target, batch_id)
+    if _landed(batch.sparkSession, path):
+        return
+    writer = batch.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def append_batches(target: str) -> Callable[[DataFrame, int], None]:
-    """Append each micro-batch under ``batch_id=<id>``; replays overwrite only their own partition."""
+    """Land each micro-batch's rows under its batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target))
+        _land(batch, target, batch_id)
     return sink
 
 
-def overwrite_each_batch(target: str) -> Callable[[DataFrame, int], None]:
-    """Replace ``target`` with the batch (the complete output of a stateful aggregation)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return sink
+def complete_each_batch(target: str) -> Callable[[DataFrame, int], None]:
+    """Land the complete result of a stateful aggregation for each batch."""
+    return append_batches(target)
+
+
+def read_newest_batch(spark: SparkSession, target: str) -> DataFrame:
+    """The newest landed complete result under ``target``."""
+    ids = landed_batches(spark, target)
+    if not ids:
+        raise FileNotFoundError(f"no landed batch under {target}")
+    return spark.read.parquet(batch_path(target, ids[-1]))
+
+
+def read_all_batches(spark: SparkSession, target: str) -> DataFrame:
+    """Every landed batch under ``target``, with its ``batch_id``."""
+    paths = [batch_path(target, i) for i in landed_batches(spark, target)]
+    frames = [spark.read.parquet(p).withColumn("batch_id", F.lit(i).cast("bigint"))
+              for p, i in zip(paths, landed_batches(spark, target))]
+    if not frames:
+        raise FileNotFoundError(f"no landed batch under {target}")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
 
 
 def _all(conditions: list[Column]) -> Column:
@@ -53,55 +104,83 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
+def _any(conditions: list[Column]) -> Column:
+    if not conditions:
+        return F.lit(False)
+    out = conditions[0]
+    for cond in conditions[1:]:
+        out = out | cond
+    return out
+
+
 def append_distinct(target: str, columns: list[str], day_column: str, buckets: int = 32
                     ) -> Callable[[DataFrame, int], None]:
-    """Append rows (all ``columns`` equal, nulls equal) not yet in ``target``; the table is the state.
+    """Land rows (all ``columns`` equal, nulls equal) not landed before.
 
-    The table is partitioned by the day of ``day_column`` and a hash bucket of
-    the row, and a batch reads back only the partitions its own rows fall in,
-    so the work per batch follows the batch, not the table (late rows included).
+    Rows are partitioned by the day of ``day_column`` and a hash bucket, and a
+    batch reads back only the partitions its own rows fall in, so the work per
+    batch follows the batch, not the table (late rows included).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _landed(spark, batch_path(target, batch_id)):
+            return
         rows = (batch.select(*columns).dropDuplicates()
                 .withColumn("_h", F.xxhash64(*columns))
                 .withColumn("part_day", F.to_date(day_column))
                 .withColumn("part_bucket", F.pmod(F.col("_h"), F.lit(buckets)).cast("int")))
-        if _exists(batch, target):
+        earlier = [batch_path(target, i) for i in landed_batches(spark, target)]
+        if earlier:
             touched = rows.select("part_day", "part_bucket").distinct().collect()
             scope = _any([(F.col("part_day").eqNullSafe(F.lit(r["part_day"])) &
                            (F.col("part_bucket") == r["part_bucket"])) for r in touched])
-            seen = batch.sparkSession.read.parquet(target).where(scope).select(*columns).withColumn(
-                "_h", F.xxhash64(*columns))
+            seen = spark.read.option("basePath", target).parquet(*earlier).where(scope).select(*columns)
+            seen = seen.withColumn("_h", F.xxhash64(*columns))
             cond = (rows["_h"] == seen["_h"]) & _all([rows[c].eqNullSafe(seen[c]) for c in columns])
             rows = rows.join(seen, cond, "left_anti")
-        rows.drop("_h").checkpoint().write.mode("append").partitionBy("part_day", "part_bucket").parquet(target)
+        _land(rows.drop("_h"), target, batch_id, ["part_day", "part_bucket"])
     return sink
 
 
-def _any(conditions: list[Column]) -> Column:
-    if not conditions:
-        return F.lit(False)
-    out = conditions[0]
-    for cond in conditions[1:]:
-        out = out | cond
+def read_latest_buckets(spark: SparkSession, target: str) -> DataFrame:
+    """The current table of an :func:`upsert_latest` target: each bucket from the newest batch holding it."""
+    fs, _ = _fs(spark, target)
+    newest: dict[int, str] = {}
+    for batch_id in landed_batches(spark, target):
+        folder = batch_path(target, batch_id)
+        for status in fs.listStatus(_fs(spark, folder)[1]):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                newest[int(name.split("=", 1)[1])] = os.path.join(folder, name)
+    if not newest:
+        raise FileNotFoundError(f"no landed batch under {target}")
+    frames = [spark.read.parquet(path).withColumn("bucket", F.lit(b)) for b, path in sorted(newest.items())]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
     return out
 
 
-def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 64
+def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 16
                   ) -> Callable[[DataFrame, int], None]:
-    """Merge the newest row per ``key`` (by ``order``) into ``target``; an older row never wins."""
+    """Land the newest row per ``key`` (by ``order``) of every bucket a batch touches; an older row never wins."""
     def newest(df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*key).orderBy(*order)
         return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = newest(batch).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-        if _exists(batch, target):
-            touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-            old = batch.sparkSession.read.parquet(target).where(F.col("bucket").isin(touched))
-            merged = newest(old.unionByName(latest)).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(target))
-        else:
-            latest.write.partitionBy("bucket").parquet(target)
+        spark = batch.sparkSession
+        if _landed(spark, batch_path(target, batch_id)):
+            return
+        latest = newest(batch).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
+        try:
+            if landed_batches(spark, target):
+                touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+                old = read_latest_buckets(spark, target).where(F.col("bucket").isin(touched))
+                merged = newest(old.unionByName(latest))
+            else:
+                merged = latest
+            _land(merged, target, batch_id, ["bucket"])
+        finally:
+            latest.unpersist()
     return sink
