@@ -144,3 +144,116 @@ def page_states(folder: str) -> list[tuple]:
             nxt = next_value(spec, row["request_value"], token) if has_next else None
         out.append((row["chain_id"], row["run_id"], row["page_index"], row["fetched_at"], token, has_next, nxt))
     return out
+
+
+def run_content_diff(folder: str) -> list[tuple]:
+    """First-versus-last run comparison of each chain page, row at a time."""
+    pages = table(folder, "page_log")
+    run_start: dict = {}
+    for row in pages:
+        key = (row["chain_id"], row["run_id"])
+        run_start[key] = min(run_start.get(key, row["fetched_at"]), row["fetched_at"])
+    latest: dict = {}
+    for row in pages:
+        if not good(row):
+            continue
+        key = (row["chain_id"], row["page_index"], row["run_id"])
+        if key not in latest or (row["fetched_at"], _neg(row["value"])) > (latest[key]["fetched_at"],
+                                                                            _neg(latest[key]["value"])):
+            latest[key] = row
+    by_page: dict = {}
+    for (chain, index, run), row in latest.items():
+        by_page.setdefault((chain, index), []).append(row)
+    specs = spec_rows(folder)
+    chain_spec = {c["chain_id"]: c["spec_id"] for c in table(folder, "chain_requests")}
+    out = []
+    for (chain, index), rows in by_page.items():
+        if len(rows) < 2:
+            continue
+        rows.sort(key=lambda r: (run_start[(chain, r["run_id"])], r["run_id"]))
+        first, last = rows[0], rows[-1]
+        spec = specs.get(chain_spec.get(chain))
+        usable = spec is not None and spec["valid"] and spec["records_path"] is not None
+
+        def ids(row):
+            if not usable:
+                return {}
+            found = {}
+            for _, rec in records_at(json.loads(row["value"]), spec["records_path"]):
+                rid = text(rec.get("id"))
+                if rid is not None:
+                    found.setdefault(rid, rec)
+            return found
+
+        a, b = ids(first), ids(last)
+        changed = sum(1 for k in a.keys() & b.keys() if a[k] != b[k])
+        out.append((chain, index, first["run_id"], last["run_id"], first["value"] == last["value"],
+                    len(b.keys() - a.keys()), len(a.keys() - b.keys()), changed))
+    return out
+
+
+def _neg(value: str):
+    return tuple(-c for c in value.encode())
+
+
+def _paging_winners(folder: str):
+    """Per chain (valid paginated spec): winner per page_index with its has_next / next_value, and all rows."""
+    states = {(r[0], r[1], r[2], r[3]): r for r in page_states(folder)}
+    rows_by_chain: dict = {}
+    for row in table(folder, "page_log"):
+        key = (row["chain_id"], row["run_id"], row["page_index"], row["fetched_at"])
+        if key not in states:
+            continue
+        rows_by_chain.setdefault(row["chain_id"], []).append((row, states[key]))
+    winners_by_chain: dict = {}
+    for chain, rows in rows_by_chain.items():
+        best: dict = {}
+        for row, state in rows:
+            if not good(row):
+                continue
+            rank = (row["fetched_at"], row["run_id"])
+            if row["page_index"] not in best or rank > best[row["page_index"]][0]:
+                best[row["page_index"]] = (rank, state[5], state[6])
+        winners_by_chain[chain] = best
+    return rows_by_chain, winners_by_chain
+
+
+def resume_points(folder: str) -> list[tuple]:
+    rows_by_chain, winners_by_chain = _paging_winners(folder)
+    out = []
+    for chain in rows_by_chain:
+        best = winners_by_chain[chain]
+        if 0 not in best:
+            out.append((chain, "restart", None, 0, None))
+            continue
+        k = 0
+        while k + 1 in best:
+            k += 1
+        _, has_next, nxt = best[k]
+        if not has_next:
+            out.append((chain, "complete", k, None, None))
+        else:
+            out.append((chain, "resume", k, k + 1, nxt))
+    return out
+
+
+def refetch_list(folder: str) -> list[tuple]:
+    rows_by_chain, winners_by_chain = _paging_winners(folder)
+    out = []
+    for chain, rows in rows_by_chain.items():
+        best = winners_by_chain[chain]
+        if not best:
+            continue
+        top = max(best)
+        for index in range(0, top):
+            if index in best:
+                continue
+            seen = [r for r, _ in rows if r["page_index"] == index]
+            if seen:
+                value = max(seen, key=lambda r: (r["fetched_at"], r["run_id"]))["request_value"]
+            elif index - 1 in best:
+                value = best[index - 1][2]
+            else:
+                value = None
+            out.append((chain, index, value, value is not None))
+    return out

@@ -18,3 +18,10 @@ def test_landed_records_parse_matches_brute_force(spark, data_root, scale):
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:3]
+
+
+def test_run_content_diff_matches_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    got = normalise(tuple(r) for r in records.run_content_diff(spark, folder).collect())
+    want = normalise(brute.run_content_diff(folder))
+    assert got == want
