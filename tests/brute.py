@@ -257,3 +257,30 @@ def refetch_list(folder: str) -> list[tuple]:
                 value = None
             out.append((chain, index, value, value is not None))
     return out
+
+
+def effective_requests(folder: str) -> list[tuple]:
+    """First request of every chain with a valid spec: spec merged with the chain's overrides."""
+    specs = spec_rows(folder)
+    out = []
+    for chain in table(folder, "chain_requests"):
+        spec = specs.get(chain["spec_id"])
+        if spec is None or not spec["valid"]:
+            continue
+        method = chain["request_method"] if chain["request_method"] and chain["request_method"].strip() else (
+            spec["method"] or "GET")
+        endpoint = chain["endpoint"] if chain["endpoint"] and chain["endpoint"].strip() else (spec["endpoint"] or "")
+        endpoint = endpoint.strip()
+        url = spec["base_url"].rstrip("/") + "/" + endpoint.lstrip("/")
+
+        def merged(name, fold_case=False):
+            base = dict(spec[name] or {})
+            over = dict(chain[name] or {})
+            if fold_case:
+                base = {k: v for k, v in base.items() if k.lower() not in {o.lower() for o in over}}
+            base.update(over)
+            return base
+
+        out.append((chain["chain_id"], method.strip().upper(), url, merged("params"),
+                    merged("headers", fold_case=True), merged("data"), merged("cookies")))
+    return out
