@@ -63,7 +63,7 @@ def work_dir(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``.  Only when that is unset on a
     local master (tests, laptops) a fresh scratch folder is created and set.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; it holds landed tables and checkpoints")
