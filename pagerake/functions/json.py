@@ -114,11 +114,6 @@ def number_or_numeric_text(v: Column) -> Column:
     )
 
 
-def json_text(value: Column | str, path: str) -> Column:
-    """Scalar at a path as text (strings unquoted, compact JSON for containers); null when absent."""
-    return F.get_json_object(col_of(value), path)
-
-
 def token(value: Column | str, key: Column | str) -> Column:
     """The continue token: text at ``key``; ``'null'`` when absent, null or unreadable."""
     key_col = F.lit(key) if isinstance(key, str) else key

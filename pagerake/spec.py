@@ -157,10 +157,6 @@ def resolve_predicate(paginator: Mapping[str, Any]) -> tuple[str, str] | None:
     return None
 
 
-def is_paginated(fields: Mapping[str, Any]) -> bool:
-    return bool(fields.get("paginator")) or bool(fields.get("paginatorAttr"))
-
-
 def check_spec_fields(fields: Mapping[str, Any] | None, base_url: str | None) -> str | None:
     """First failing reason of a spec document, or ``None`` when it can run.
 
