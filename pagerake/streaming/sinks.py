@@ -85,16 +85,11 @@ def read_newest_batch(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_all_batches(spark: SparkSession, target: str) -> DataFrame:
-    """Every landed batch under ``target``, with its ``batch_id``."""
+    """Every landed batch under ``target``, with its ``batch_id`` (one read over all batch folders)."""
     paths = [batch_path(target, i) for i in landed_batches(spark, target)]
-    frames = [spark.read.parquet(p).withColumn("batch_id", F.lit(i).cast("bigint"))
-              for p, i in zip(paths, landed_batches(spark, target))]
-    if not frames:
+    if not paths:
         raise FileNotFoundError(f"no landed batch under {target}")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    return spark.read.option("basePath", target).parquet(*paths)
 
 
 def _all(conditions: list[Column]) -> Column:
@@ -154,11 +149,8 @@ def read_latest_buckets(spark: SparkSession, target: str) -> DataFrame:
                 newest[int(name.split("=", 1)[1])] = os.path.join(folder, name)
     if not newest:
         raise FileNotFoundError(f"no landed batch under {target}")
-    frames = [spark.read.parquet(path).withColumn("bucket", F.lit(b)) for b, path in sorted(newest.items())]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    current = spark.read.option("basePath", target).parquet(*[newest[b] for b in sorted(newest)])
+    return current.drop("batch_id")
 
 
 def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 16
