@@ -284,3 +284,77 @@ def effective_requests(folder: str) -> list[tuple]:
         out.append((chain["chain_id"], method.strip().upper(), url, merged("params"),
                     merged("headers", fold_case=True), merged("data"), merged("cookies")))
     return out
+
+
+def landed_record_rows(folder: str) -> list[dict]:
+    """Records of page winners as dicts, with the page's fetched_at and the raw record."""
+    specs = spec_rows(folder)
+    chain_spec = {c["chain_id"]: c["spec_id"] for c in table(folder, "chain_requests")}
+    out = []
+    for page in winners(folder):
+        spec = specs.get(chain_spec.get(page["chain_id"]))
+        if spec is None or not spec["valid"] or spec["records_path"] is None:
+            continue
+        for pos, rec in records_at(json.loads(page["value"]), spec["records_path"]):
+            out.append({"spec_id": spec["spec_id"], "chain_id": page["chain_id"], "account_id": page["account_id"],
+                        "page_index": page["page_index"], "record_pos": pos, "fetched_at": page["fetched_at"],
+                        "record_id": text(rec.get("id")), "updated_at": utc(rec.get("updated_at")),
+                        "status": text(rec.get("status")), "amount": amount(rec.get("amount")),
+                        "name": text(rec.get("name")), "rec": rec})
+    return out
+
+
+def latest_versions(folder: str) -> list[tuple]:
+    groups: dict = {}
+    for r in landed_record_rows(folder):
+        if r["record_id"] is not None:
+            groups.setdefault((r["spec_id"], r["record_id"]), []).append(r)
+    out = []
+    for (spec, rid), rows in groups.items():
+        best = max(rows, key=lambda r: (r["updated_at"] is not None, r["updated_at"] or dt.datetime.min,
+                                        r["fetched_at"], -r["chain_id"], r["page_index"], -r["record_pos"]))
+        out.append((spec, rid, best["updated_at"], best["status"], best["amount"], best["name"], len(rows)))
+    return out
+
+
+def version_history(folder: str) -> list[tuple]:
+    seen: dict = {}
+    stamps: dict = {}
+    for r in landed_record_rows(folder):
+        if r["record_id"] is None or r["updated_at"] is None:
+            continue
+        key = (r["spec_id"], r["record_id"], r["updated_at"], r["status"], r["amount"], r["name"])
+        seen[key] = seen.get(key, 0) + 1
+        stamps.setdefault((r["spec_id"], r["record_id"]), set()).add(r["updated_at"])
+    out = []
+    for (spec, rid, at, status, amt, name), n in seen.items():
+        later = [s for s in stamps[(spec, rid)] if s > at]
+        valid_to = min(later) if later else None
+        out.append((spec, rid, at, status, amt, name, valid_to, valid_to is None, n))
+    return out
+
+
+def kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "array" if isinstance(value, list) else "object"
+
+
+def field_drift(folder: str) -> list[tuple]:
+    stats: dict = {}
+    for r in landed_record_rows(folder):
+        for field_name, value in r["rec"].items():
+            s = stats.setdefault((r["spec_id"], field_name), {"first": r["fetched_at"], "last": r["fetched_at"],
+                                                               "n": 0, "kinds": set()})
+            s["first"], s["last"] = min(s["first"], r["fetched_at"]), max(s["last"], r["fetched_at"])
+            s["n"] += 1
+            if value is not None:
+                s["kinds"].add(kind(value))
+    return [(spec, f, s["first"], s["last"], s["n"], sorted(s["kinds"]), len(s["kinds"]) > 1)
+            for (spec, f), s in stats.items()]
