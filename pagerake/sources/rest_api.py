@@ -64,6 +64,8 @@ from ..fetch import (
 from ..spec import Spec, load_spec
 
 VALUE_SCHEMA = "value string"
+# Pages a cursor stream fetches per trigger unless maxPagesPerTrigger says otherwise.
+DEFAULT_PAGES_PER_TRIGGER = 100
 
 
 def _schema_of(spec: Spec) -> str:
@@ -250,7 +252,8 @@ def _digest(body: str | None) -> str | None:
 class CursorStreamReader(SimpleDataSourceStreamReader):
     """Cursor stream polled on the driver, at most ``maxPagesPerTrigger`` pages per trigger.
 
-    Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain
+    Each trigger passes at most ``maxPagesPerTrigger`` (default 100) pages
+    through the driver.  Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain
     goes on, ``value`` is the next paging value to send.  Once the last page
     was read (``done``), ``value`` is that page's paging value and the page
     is re-polled each trigger; it is emitted again only if its digest changed.
@@ -312,7 +315,7 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
             session.close()
 
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        rows, end = self._poll(start, self.spec.max_pages_per_trigger)
+        rows, end = self._poll(start, self.spec.max_pages_per_trigger or DEFAULT_PAGES_PER_TRIGGER)
         return iter(rows), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:

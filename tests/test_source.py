@@ -101,3 +101,29 @@ def test_column_paging_state_matches_the_task_loop(api):
     expected = {r["page_index"]: (i < len(landed) - 1, landed[i + 1]["request_value"] if i < len(landed) - 1
                                   else None) for i, r in enumerate(landed)}
     assert state == expected
+
+
+def test_cursor_stream_restarts_without_repeating_pages(api, tmp_path):
+    from pagerake.streaming import jobs
+
+    target, checkpoint = str(tmp_path / "landed"), str(tmp_path / "checkpoint")
+    options = {**CURSOR, "includeMetadata": "true", "maxPagesPerTrigger": "1"}
+    for _ in range(2):
+        query = jobs.start_api_stream(api, BASE, options, target, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    landed = jobs.read_landed_batches(api, target)
+    assert sorted((r["page_index"], r["request_value"]) for r in landed.collect()) == [(0, ""), (1, "a"), (2, "b")]
+
+
+def test_page_range_stream_reads_each_page_once(api, tmp_path):
+    from pagerake.streaming import jobs
+
+    target, checkpoint = str(tmp_path / "landed"), str(tmp_path / "checkpoint")
+    options = {**ITEMS, "totalPagesKey": "$.total", "numPartitions": "2", "includeMetadata": "true"}
+    for _ in range(2):
+        query = jobs.start_api_stream(api, BASE, options, target, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    landed = jobs.read_landed_batches(api, target)
+    assert sorted(r["page_index"] for r in landed.collect()) == [0, 1, 2, 3]
