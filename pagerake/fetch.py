@@ -290,10 +290,23 @@ def _import_object(path: str) -> Any:
     return obj
 
 
+def local_file(path: str | None) -> str | None:
+    """A PEM path as given, or the copy shipped to this task with ``SparkContext.addFile``."""
+    if not path or os.path.exists(path):
+        return path
+    try:
+        from pyspark import SparkFiles
+
+        shipped = SparkFiles.get(os.path.basename(path))
+    except Exception:
+        return path
+    return shipped if os.path.exists(shipped) else path
+
+
 def _tls_adapter(spec: Spec):
     import requests.adapters
 
-    context = _ssl.create_default_context(cafile=spec.ssl.get("trustMaterial"))
+    context = _ssl.create_default_context(cafile=local_file(spec.ssl.get("trustMaterial")))
     if not spec.verify_certs:
         context.check_hostname = False
         context.verify_mode = _ssl.CERT_NONE
@@ -305,7 +318,7 @@ def _tls_adapter(spec: Spec):
     if chosen:
         context.minimum_version, context.maximum_version = min(chosen), max(chosen)
     if spec.ssl.get("identityMaterial"):
-        context.load_cert_chain(spec.ssl["identityMaterial"], password=spec.ssl.get("identityPassword"))
+        context.load_cert_chain(local_file(spec.ssl["identityMaterial"]), password=spec.ssl.get("identityPassword"))
 
     class _TLSAdapter(requests.adapters.HTTPAdapter):
         def init_poolmanager(self, *args, **kwargs):
@@ -385,8 +398,8 @@ def send_once(session, spec: Spec, request: Request) -> Attempt:
     body, extra_headers = _encode_body(spec, request)
     headers = merge_headers(request.headers, extra_headers)
     cookies = {k: cookie_value(v) for k, v in request.cookies.items()}
-    verify: Any = spec.ssl.get("trustMaterial") or spec.verify_certs
-    cert = spec.ssl.get("identityMaterial") if spec.ssl and "identityPassword" not in spec.ssl else None
+    verify: Any = local_file(spec.ssl.get("trustMaterial")) or spec.verify_certs
+    cert = local_file(spec.ssl.get("identityMaterial")) if spec.ssl and "identityPassword" not in spec.ssl else None
     try:
         response = session.request(
             request.method, request.url, params=request.params or None, data=body, headers=headers,
