@@ -110,6 +110,7 @@ def fetch_pages(requests_df: DataFrame, spec: Spec | Mapping[str, Any] | None =
     out_schema = StructType(requests_df.schema.fields + StructType.fromDDL(PAGE_SCHEMA).fields)
     arrow_schema = to_arrow_schema(out_schema)
     names = requests_df.columns
+    keep_errors = (default.on_error if default is not None else str(options.get("onError", "fail")).lower()) == "keep"
     n = partitions or (default.num_partitions if default is not None else requests_df.rdd.getNumPartitions())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def fetch_pages(requests_df: DataFrame, spec: Spec | Mapping[str, Any] | None =
                     try:
                         spec_row = _row_spec(default, options, row, cache)
                     except SpecError as exc:
-                        if (default or Spec("")).on_error != "keep" and options.get("onError", "fail") != "keep":
+                        if not keep_errors:
                             raise
                         out.append({**{k: row[k] for k in names}, **page_row(None, 0, None, None, 0, str(exc))})
                         continue
