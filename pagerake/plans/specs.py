@@ -107,3 +107,53 @@ def spec_secret_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return found.where(F.col("value").isNotNull()).select(
         "spec_id", "location", "name", F.length("value").cast("int").alias("value_chars")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) for the jobs above.
+CONNECTION_SETTINGS_RESOLVE_SQL = """
+WITH s AS (SELECT spec_id, CAST(spec_json AS JSON) AS j FROM api_specs
+           WHERE json_valid(spec_json) AND json_type(spec_json) = 'OBJECT')
+SELECT spec_id,
+       coalesce(TRY_CAST(j->>'connectTimeoutMili' AS INT), 30000) AS connect_timeout_ms,
+       coalesce(TRY_CAST(j->>'readTimeoutMili' AS INT), 30000) AS read_timeout_ms,
+       CASE WHEN lower(j->>'compress') IN ('gzip', 'deflate') THEN lower(j->>'compress') ELSE 'none' END AS compress,
+       coalesce(TRY_CAST(j->>'maxRedirects' AS INT), 0) AS max_redirects,
+       coalesce(TRY_CAST(j->>'verifySslCerts' AS BOOLEAN), true) AS verify_certs,
+       coalesce(TRY_CAST(j->>'autoDecompress' AS BOOLEAN), true) AS auto_decompress,
+       CASE WHEN coalesce(j->>'proxyHost', '') <> '' AND coalesce(TRY_CAST(j->>'proxyPort' AS INT), 0) <> 0
+            THEN (j->>'proxyHost') || ':' || (j->>'proxyPort') END AS proxy,
+       coalesce(TRY_CAST(j->>'numPartitions' AS INT), 200) AS num_partitions,
+       coalesce(TRY_CAST(j->>'numValues' AS INT), 2147483647) AS num_values,
+       coalesce(TRY_CAST(j->>'waitMili' AS BIGINT), 1001) AS wait_ms
+FROM s
+"""
+
+LEGACY_PREDICATE_TRANSLATE_SQL = """
+WITH s AS (SELECT spec_id, CAST(spec_json AS JSON) -> 'paginator' AS p FROM api_specs
+           WHERE json_valid(spec_json) AND json_type(spec_json) = 'OBJECT'),
+f AS (SELECT spec_id, p->>'key' AS key_path, p->>'validationFilter' AS vf, p->>'op' AS op, p->>'value' AS operand
+      FROM s WHERE json_type(p) = 'OBJECT')
+SELECT spec_id, key_path, vf IS NOT NULL AS legacy,
+       CASE WHEN vf IS NULL THEN op
+            WHEN regexp_matches(trim(vf), '^(==|!=) "(.*)"$')
+            THEN CASE WHEN regexp_extract(trim(vf), '^(==|!=) "(.*)"$', 1) = '==' THEN 'eq' ELSE 'ne' END END AS op,
+       CASE WHEN vf IS NULL THEN operand
+            WHEN regexp_matches(trim(vf), '^(==|!=) "(.*)"$') THEN regexp_extract(trim(vf), '^(==|!=) "(.*)"$', 2)
+       END AS operand
+FROM f
+"""
+
+SPEC_SECRET_INVENTORY_SQL = """
+WITH s AS (SELECT spec_id, CAST(spec_json AS JSON) AS j FROM api_specs
+           WHERE json_valid(spec_json) AND json_type(spec_json) = 'OBJECT'),
+e AS (
+  SELECT spec_id, loc, k AS name, (j -> loc) ->> k AS v
+  FROM s, (VALUES ('headers'), ('params'), ('data'), ('cookies'), ('sslContext')) AS l(loc),
+       LATERAL unnest(CASE WHEN json_type(j -> loc) = 'OBJECT' THEN json_keys(j -> loc) ELSE [] END) AS t(k))
+SELECT spec_id, loc AS location, name, length(v)::INT AS value_chars FROM e
+WHERE v IS NOT NULL AND (
+  (loc = 'headers' AND lower(name) IN ('authorization', 'proxy-authorization', 'cookie', 'x-api-key'))
+  OR (loc IN ('params', 'data') AND lower(name) IN ('api_key', 'key', 'token', 'access_token', 'password', 'secret'))
+  OR (loc = 'cookies' AND v <> '')
+  OR (loc = 'sslContext' AND name IN ('identityPassword', 'trustPassword')))
+"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from pagerake.plans import attempts, landed
+from pagerake.plans import attempts, landed, specs
 
-from .compare import assert_same
+from .compare import assert_same, duck
 
 CASES = [
     (landed.landed_page_dedupe, landed.LANDED_PAGE_DEDUPE_SQL),
@@ -24,6 +24,9 @@ CASES = [
     (attempts.request_bursts_sessions, attempts.REQUEST_BURSTS_SESSIONS_SQL),
     (attempts.task_load_skew, attempts.TASK_LOAD_SKEW_SQL),
     (attempts.secret_redaction, attempts.SECRET_REDACTION_SQL),
+    (specs.connection_settings_resolve, specs.CONNECTION_SETTINGS_RESOLVE_SQL),
+    (specs.legacy_predicate_translate, specs.LEGACY_PREDICATE_TRANSLATE_SQL),
+    (specs.spec_secret_inventory, specs.SPEC_SECRET_INVENTORY_SQL),
 ]
 
 
@@ -36,3 +39,28 @@ def test_matches_reference_sql(spark, medium, job, sql):
 def test_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_no_credential_value_leaves_the_inventory(spark, medium):
+    import json as _json
+
+    secrets = set()
+    for (text,) in duck(medium, "SELECT spec_json FROM api_specs"):
+        try:
+            doc = _json.loads(text)
+        except (TypeError, ValueError):
+            continue
+        for section in ("headers", "params", "data", "cookies", "sslContext"):
+            if isinstance(doc.get(section), dict):
+                secrets.update(str(v) for v in doc[section].values() if v not in (None, ""))
+    rows = [tuple(str(x) for x in r) for r in specs.spec_secret_inventory(spark, medium).collect()]
+    assert rows and not any(value in secrets for row in rows for value in row[2:])
+
+
+def test_no_credential_survives_redaction(spark, medium):
+    import re as _re
+
+    names = "api_key|key|token|access_token|password|secret"
+    for r in attempts.secret_redaction(spark, medium).collect():
+        for value in _re.findall(rf"[?&](?i:{names})=([^&#]*)", r["url_redacted"]):
+            assert value == "***"
