@@ -157,3 +157,46 @@ WHERE v IS NOT NULL AND (
   OR (loc = 'cookies' AND v <> '')
   OR (loc = 'sslContext' AND name IN ('identityPassword', 'trustPassword')))
 """
+
+SPEC_FILE_VALIDATE_SQL = """
+WITH s AS (
+  SELECT spec_id, base_url, spec_json,
+         coalesce(CASE WHEN json_valid(spec_json) THEN json_type(spec_json) END = 'OBJECT', false) AS is_obj
+  FROM api_specs),
+j AS (SELECT *, CASE WHEN is_obj THEN TRY_CAST(spec_json AS JSON) END AS doc FROM s),
+f AS (
+  SELECT spec_id, base_url, is_obj, doc, doc -> 'paginatorAttr' AS pa, doc -> 'paginator' AS pg,
+         doc -> 'sslContext' AS ssl,
+         doc -> 'paginatorAttr' ->> 'type' AS t, doc -> 'paginatorAttr' ->> 'reqLocation' AS loc,
+         doc -> 'paginatorAttr' ->> 'attrName' AS attr
+  FROM j),
+r AS (
+  SELECT spec_id, t, CASE
+    WHEN NOT is_obj THEN 'parse'
+    WHEN base_url IS NULL OR trim(base_url) = '' THEN 'base_url'
+    WHEN (json_type(pg) = 'OBJECT' AND json_keys(pg) <> []) OR (json_type(pa) = 'OBJECT' AND json_keys(pa) <> [])
+    THEN CASE
+      WHEN t IS NULL OR t NOT IN ('increment', 'value_inc', 'value', 'eval') THEN 'type'
+      WHEN loc IS NULL OR loc NOT IN ('params', 'headers', 'data', 'cookies', 'endpoint') THEN 'location'
+      WHEN loc <> 'endpoint' AND attr IS NULL THEN 'attr_name'
+      WHEN t = 'increment' AND loc <> 'endpoint' AND (doc -> loc) ->> attr IS NULL THEN 'start'
+      WHEN t = 'eval' AND (pa ->> 'eval' IS NOT NULL OR (pa ->> 'addDays' IS NULL AND pa ->> 'template' IS NULL
+                                                         AND pa ->> 'regex' IS NULL)) THEN 'eval'
+      WHEN pg ->> 'key' IS NULL OR NOT (
+             coalesce(regexp_matches(trim(pg ->> 'validationFilter'), '^(==|!=) "(.*)"$'), false)
+             OR (coalesce(pg ->> 'op' IN ('eq', 'ne', 'in', 'matches', 'lt', 'le', 'gt', 'ge'), false)
+                 AND pg ->> 'value' IS NOT NULL)) THEN 'predicate'
+      END
+    END AS reason,
+    ssl
+  FROM f)
+SELECT spec_id,
+       coalesce(reason, CASE WHEN ssl ->> 'secureRandom' IS NOT NULL
+                              OR lower(ssl ->> 'identityMaterial') LIKE '%.jks'
+                              OR lower(ssl ->> 'trustMaterial') LIKE '%.jks' THEN 'ssl' END) IS NULL AS valid,
+       coalesce(reason, CASE WHEN ssl ->> 'secureRandom' IS NOT NULL
+                              OR lower(ssl ->> 'identityMaterial') LIKE '%.jks'
+                              OR lower(ssl ->> 'trustMaterial') LIKE '%.jks' THEN 'ssl' END) AS reason,
+       t AS page_type
+FROM r
+"""

@@ -27,6 +27,7 @@ CASES = [
     (specs.connection_settings_resolve, specs.CONNECTION_SETTINGS_RESOLVE_SQL),
     (specs.legacy_predicate_translate, specs.LEGACY_PREDICATE_TRANSLATE_SQL),
     (specs.spec_secret_inventory, specs.SPEC_SECRET_INVENTORY_SQL),
+    (specs.spec_file_validate, specs.SPEC_FILE_VALIDATE_SQL),
 ]
 
 
