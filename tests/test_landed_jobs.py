@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pagerake.plans import attempts, landed, specs
+from pagerake.plans import attempts, chains, landed, specs
 
 from .compare import assert_same, duck
 
@@ -28,6 +28,7 @@ CASES = [
     (specs.legacy_predicate_translate, specs.LEGACY_PREDICATE_TRANSLATE_SQL),
     (specs.spec_secret_inventory, specs.SPEC_SECRET_INVENTORY_SQL),
     (specs.spec_file_validate, specs.SPEC_FILE_VALIDATE_SQL),
+    (chains.chain_request_quarantine, chains.CHAIN_REQUEST_QUARANTINE_SQL),
 ]
 
 
