@@ -29,6 +29,7 @@ CASES = [
     (specs.spec_secret_inventory, specs.SPEC_SECRET_INVENTORY_SQL),
     (specs.spec_file_validate, specs.SPEC_FILE_VALIDATE_SQL),
     (chains.chain_request_quarantine, chains.CHAIN_REQUEST_QUARANTINE_SQL),
+    (landed.malformed_body_quarantine, landed.MALFORMED_BODY_QUARANTINE_SQL),
 ]
 
 
