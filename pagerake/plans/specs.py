@@ -40,7 +40,7 @@ def specs(spark: SparkSession, folder: str) -> DataFrame:
     spec files change.
     """
     path = os.path.join(folder, "api_specs.parquet")
-    key = (id(spark._jsparkSession), path, _fingerprint(spark, path))
+    key = (spark.sparkContext.applicationId, id(spark._jsparkSession), path, _fingerprint(spark, path))
     if key not in _SPEC_TABLES:
         parsed = spec_table(api_specs(spark, folder, "spec_id", "base_url", "records_path", "spec_json"))
         _SPEC_TABLES[key] = persist_table(spark, parsed, "spec_table")

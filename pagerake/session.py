@@ -34,7 +34,7 @@ def _zip_package(package_dir: str) -> str:
 def ship_package(spark: SparkSession, package_dir: str) -> None:
     """Make a Python package importable in executor Python workers (once per context)."""
     sc = spark.sparkContext
-    key = (id(sc._jsc), os.path.abspath(package_dir))
+    key = (sc.applicationId, os.path.abspath(package_dir))
     if key in _SHIPPED:
         return
     sc.addPyFile(_zip_package(package_dir))
@@ -49,7 +49,7 @@ def register(spark: SparkSession, force: bool = False) -> None:
     ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     # Stream sources are unpickled before shipped files are importable; ship their code by value.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
-    key = id(spark._jsparkSession)
+    key = (spark.sparkContext.applicationId, id(spark._jsparkSession))
     if key in _REGISTERED and not force:
         return
     spark.dataSource.register(RestApiDataSource)
