@@ -30,6 +30,7 @@ CASES = [
     (specs.spec_file_validate, specs.SPEC_FILE_VALIDATE_SQL),
     (chains.chain_request_quarantine, chains.CHAIN_REQUEST_QUARANTINE_SQL),
     (landed.malformed_body_quarantine, landed.MALFORMED_BODY_QUARANTINE_SQL),
+    (chains.cookie_value_parse, chains.COOKIE_VALUE_PARSE_SQL),
 ]
 
 
