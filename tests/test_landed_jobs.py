@@ -31,6 +31,7 @@ CASES = [
     (chains.chain_request_quarantine, chains.CHAIN_REQUEST_QUARANTINE_SQL),
     (landed.malformed_body_quarantine, landed.MALFORMED_BODY_QUARANTINE_SQL),
     (chains.cookie_value_parse, chains.COOKIE_VALUE_PARSE_SQL),
+    (chains.effective_chain_requests, chains.EFFECTIVE_CHAIN_REQUESTS_SQL),
 ]
 
 
