@@ -341,6 +341,10 @@ def removal(width: int = WIDTH):
 
 def without_repeats(docs: DataFrame, width: int = WIDTH, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated strings cut from ``text``; a character cut in half goes too.  Null texts stay null."""
-    cut = F.decode(removal(width)(F.col(text).cast("string"), F.col("_repeats"))["kept"], "UTF-8")
-    cut = F.when(F.col("_repeats").isNull(), F.col(text)).otherwise(F.regexp_replace(cut, "\ufffd", ""))
-    return with_repeats(docs, width, text, key).withColumn(text, cut).select(*docs.columns)
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([None if body.as_py() is None else body.as_py().decode(errors="ignore") for body in kept], pa.string())
+
+    kept = whole_characters(removal(width)(F.col(text).cast("string"), F.col("_repeats"))["kept"])
+    return (with_repeats(docs, width, text, key)
+            .withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text)).otherwise(kept)).select(*docs.columns))
