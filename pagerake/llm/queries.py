@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.common import persist_table
+from ..session import new_table_path
 from ..sources.landed import read_table
-from . import decontamination, mixture, quality, simhash, substrings
+from . import decontamination, embeddings, language, lines, main_text, mixture, quality, simhash, substrings, warc
 
 
 def _sha256(value: Column) -> Column:
@@ -54,3 +56,44 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("cut.spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     return cut.select("doc_id", "cut.n_bytes", removed.alias("n_removed"), F.size("cut.spans").cast("bigint").alias("n_spans"),
                       _sha256(F.col("cut.kept")).alias("kept_sha256"), F.col("cut.spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    pages = main_text.with_main_text(read_table(spark, folder, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("_text").alias("text"), F.length("_text").cast("bigint").alias("n_chars"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document; a fifth of the documents is held out from training."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    model = language.fit(docs.where(~quality.held_out()))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", quality.held_out().alias("held_out"), F.col("_language.lang").alias("lang_pred"), "_language.score")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages, reads the archives back and reports each record."""
+    path = new_table_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages", "page_id", "url", "html"), path)
+    page, digest = F.udf(warc.page_of, useArrow=True), F.udf(warc.payload_digest, useArrow=True)
+    records = persist_table(spark, warc.read_archives(spark, path).select(
+        page("id").cast("bigint").alias("page_id"), "id", "refers_to", F.col("kind").alias("record_type"),
+        F.octet_length("payload").cast("bigint").alias("bytes"), digest("payload").alias("read")), "archived")
+    stored = records.where("record_type = 'response'").select(F.col("id").alias("refers_to"), F.col("bytes").alias("first_bytes"),
+                                                              F.col("read").alias("first_read")).distinct()
+    full = records.join(stored, "refers_to", "left")
+    return full.select("page_id", F.coalesce("bytes", "first_bytes").alias("payload_bytes"), F.coalesce("read", "first_read").alias("payload_digest"),
+                       "record_type", page("refers_to").cast("bigint").alias("refers_to"))
+
+
+def new_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that came earlier, and where those lines stood."""
+    docs = lines.without_repeated_lines(read_table(spark, folder, "documents", "doc_id", "text"))
+    return docs.select("doc_id", "text", F.size("_removed").cast("bigint").alias("n_removed"), F.col("_removed").alias("removed"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding at a cosine of 0.95 or more."""
+    groups = embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+    return groups.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
