@@ -29,7 +29,7 @@ WINDOW = 13
 #: Words of test items in one search table; larger benchmarks are searched in several passes over the documents.
 PASS_WORDS = 2_000_000
 _SHIFT_BITS = 20
-_LANE = 1024
+_LANE = 256
 
 #: Words are runs of digits, letters and anything outside ASCII.
 _WORD = np.ones(256, bool)

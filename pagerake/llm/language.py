@@ -24,7 +24,7 @@ LONGEST = 4
 #: Labelled texts the model is fitted on, at most (chosen by a hash of their key), and entries it keeps per table.
 MOST_EXAMPLES = 8_000
 MOST_ENTRIES = 200_000
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 18
 
 
 @cache

@@ -12,9 +12,8 @@ suffixes, built column by column for a whole collection of strings:
    Equal tiles are merged and counted; a key with a single, repeated tile is settled
    by that count.
 3. The different tiles of a key go through ``sorted_suffixes``: one symbol of
-   every tile is inserted per round while the Burrows-Wheeler transform and the
-   common prefix lengths are kept up to date.  Neighbours that share ``width``
-   bytes are repeats.
+   every tile is inserted into the collection's Burrows-Wheeler transform per
+   round.  Neighbours in the finished order that share ``width`` bytes are repeats.
 4. A key with very many different tiles (a common line in many contexts) is
    tiled again with longer anchors, at last with whole windows, so no key ever
    needs more than a bounded collection in one task.
@@ -26,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +33,10 @@ from ..session import ship_self
 from .texts import SpanHash, flat_bytes, slices
 
 WIDTH = 200
-#: Tiles hold at most this many window starts, so they stay under ``WIDTH`` + ``TILE_STARTS`` bytes.
-TILE_STARTS = 128
 #: Different tiles one key may bring into one task; keys with more are tiled again with longer anchors.
 MOST_TILES = 20_000
 #: Tiles whose suffixes are sorted together (whole keys, so a batch can be larger by one key).
-SORT_BATCH = 1_500
+SORT_BATCH = 400
 
 _TEXT = "text binary"
 _TILES = "row_a bigint, row_b int, start int, starts int, key bigint, digest bigint, copies bigint, loops boolean"
@@ -82,7 +78,8 @@ def _tile_texts(anchor: int, width: int):
                 edge = np.ones(count, bool)
                 edge[1:] = (keys[1:] != keys[:-1]) | (text_of[1:] != text_of[:-1]) | (inside[1:] != inside[:-1])
                 run_start = np.maximum.accumulate(np.where(edge, np.arange(count), 0))
-                edge |= (np.arange(count) - run_start) % TILE_STARTS == 0
+                # windows around one anchor are at most width - anchor + 1; only text that repeats itself has longer runs
+                edge |= (np.arange(count) - run_start) % (width - anchor + 1) == 0
                 at = np.flatnonzero(edge)
                 ends = np.append(at[1:], count)
                 at, ends = at[inside[at]], ends[inside[at]]
@@ -99,107 +96,77 @@ def _tile_texts(anchor: int, width: int):
     return run
 
 
-def sorted_suffixes(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes of a collection of strings in sorted order, built column by column.
+def sorted_suffixes(symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """String number and length of all suffixes of a collection of strings in sorted order, built column by column.
 
-    String ``i`` is ``data[ends[i] - lengths[i]:ends[i]]``.  Round ``j`` inserts the
-    suffix of length ``j`` of every string that has one: its place follows from the
-    place of the string's last suffix and the rank of the preceding symbol in the
-    Burrows-Wheeler transform so far; its common prefixes with both neighbours are one
-    more than the smallest common prefix on the way to the next equal symbol.
-
-    Returns string number, suffix length and the common prefix with the suffix before.
-    The byte 255, which UTF-8 never uses, must not occur.
+    String ``i`` is ``symbols[ends[i] - lengths[i]:ends[i]]``, numbers from 0 up.  Round ``j`` inserts the suffix of
+    length ``j`` of every string that has one into the Burrows-Wheeler transform: its place follows from the place of
+    the string's last suffix and the rank of the symbol before it.
     """
     count = len(ends)
-    symbols = np.where(lengths > 0, data[ends - 1] + np.uint8(1), 0).astype(np.uint8)
-    common = np.zeros(count, np.uint16)
-    active = np.flatnonzero(symbols)
-    place = active.copy()
-    seen = np.bincount(symbols, minlength=257)
+    codes = np.append(symbols, 0).astype(np.min_scalar_type(int(symbols.max(initial=0)) + 1)) + 1  # 0 ends a string
+    transform = np.where(lengths > 0, codes[ends - 1], 0)
+    active = place = np.flatnonzero(transform)
     size = 0
     while len(active):
         size += 1
-        order, rank = _ranks(symbols, seen, place)
-        finished = seen[0]
-        symbol, last = symbols[place], len(symbols) - 1
-        before, after = order[np.maximum(rank - 1, 0)], order[np.minimum(rank + 1, last)]
-        has_before = (rank > 0) & (symbols[before] == symbol)
-        has_after = (rank < last) & (symbols[after] == symbol)
-        with_before = _range_min(common, before + 1, place + 1, has_before)
-        with_after = _range_min(common, place + 1, after + 1, has_after)
-        place = rank - finished + count
-        preceding = np.where(lengths[active] > size, data[np.maximum(ends[active] - size - 1, 0)] + np.uint8(1), 0)
-        seen += np.bincount(preceding, minlength=257)
-        old = np.ones(len(symbols) + len(place), bool)
+        place = _next_places(transform, count)[place]
+        before = np.where(lengths[active] > size, codes[ends[active] - size - 1], 0)
+        old = np.ones(len(transform) + len(place), bool)
         old[place] = False
-        symbols, common = _widened(symbols, old, place, preceding), _widened(common, old, place, with_before)
-        common[place[has_after] + 1] = with_after[has_after]
-        going = preceding > 0
-        active, place = active[going], place[going]
-    return *_named(symbols, count), common
-
-
-def _ranks(symbols: np.ndarray, seen: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of all symbols (ties by position), and where in it the given positions come."""
-    order = pc.array_sort_indices(pa.array(symbols)).to_numpy().view(np.int64)
-    first = np.concatenate([[0], np.cumsum(seen)])
-    rank = np.empty(len(place), np.int64)
-    wanted = symbols[place]
-    by_symbol = np.argsort(wanted, kind="stable")
-    edges = np.flatnonzero(np.diff(wanted[by_symbol], prepend=np.uint8(0), append=np.uint8(0)))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        some, symbol = by_symbol[a:b], wanted[by_symbol[a]]
-        rank[some] = first[symbol] + np.searchsorted(order[first[symbol]:first[symbol + 1]], place[some])
-    return order, rank
-
-
-def _widened(values: np.ndarray, old: np.ndarray, place: np.ndarray, new: np.ndarray) -> np.ndarray:
-    wider = np.empty(len(old), values.dtype)
-    wider[old] = values
-    wider[place] = new
-    return wider
-
-
-def _named(symbols: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """String number and length of each suffix, followed through the finished transform from the empty suffixes up."""
-    order = np.argsort(symbols, kind="stable")
-    step = np.empty(len(symbols), np.int64)
-    step[order] = np.arange(len(symbols)) - (len(symbols) - np.count_nonzero(symbols)) + count
-    string, length = np.empty(len(symbols), np.int32), np.empty(len(symbols), np.int32)
+        wider = np.empty(len(old), transform.dtype)
+        wider[old], wider[place] = transform, before
+        transform = wider
+        active, place = active[before > 0], place[before > 0]
+    # follow every string through the finished transform, from its empty suffix up
+    step = _next_places(transform, count)
+    string, length = np.empty(len(transform), np.int64), np.empty(len(transform), np.int64)
     active = place = np.arange(count)
     size = 0
     while len(active):
         string[place], length[place] = active, size
-        going = symbols[place] > 0
+        going = transform[place] > 0
         active, place = active[going], step[place[going]]
         size += 1
     return string, length
 
 
-def _range_min(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """One more than the minimum of ``values[start:stop]`` for the wanted ranges, 0 for the others."""
-    result = np.zeros(len(starts), np.int64)
-    at = np.flatnonzero(wanted)
-    if len(at):
-        at = at[np.argsort(-stops[at], kind="stable")]  # from the right, so nothing between two ranges is read
-        pairs = np.empty(2 * len(at), np.int64)
-        pairs[0::2], pairs[1::2] = starts[at], stops[at]
-        if pairs[1] == len(values):
-            values = np.append(values, values.dtype.type(0))
-        result[at] = 1 + np.minimum.reduceat(values, pairs)[::2].astype(np.int64)
-    return result
+def _next_places(transform: np.ndarray, count: int) -> np.ndarray:
+    """For each suffix, the place of the one that is longer by the symbol before it; the ``count`` empty suffixes come first."""
+    order = np.argsort(transform, kind="stable")
+    places = np.empty(len(transform), np.int32)
+    places[order] = np.arange(count, count + len(transform), dtype=np.int32) - np.int32(len(transform) - np.count_nonzero(transform))
+    return places
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(string number, start) of each window of ``width`` bytes that starts more than once in the collection."""
-    lengths = np.diff(offsets)
-    string, length, common = sorted_suffixes(data, offsets[1:], lengths)
-    shared = common >= width
-    shared[:-1] |= shared[1:]
-    several = copies[string] > 1
-    found = (length >= width) & (shared | several)
-    return string[found], lengths[string[found]] - length[found]
+    """(string number, start) of each window of ``width`` bytes that starts more than once in the collection.
+
+    A symbol is a word of up to four bytes, which takes a quarter of the rounds; every string then goes in once for each
+    of its four endings, so that windows may start at any byte.
+    """
+    unit = next(size for size in (4, 2, 1) if width % size == 0)
+    padded = np.append(data, np.zeros(unit, np.uint8)).astype(np.uint32)
+    words = np.unique(sum(padded[shift:shift + len(data)] << np.uint32(8 * shift) for shift in range(unit)), return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(copies)), unit)
+    skipped = np.tile(np.arange(unit), len(copies))
+    lengths = np.maximum(np.diff(offsets)[owner] - skipped, 0) // unit
+    ends = np.cumsum(lengths)
+    back = np.repeat(ends, lengths) - np.arange(lengths.sum())
+    symbols = words[np.repeat(offsets[1:][owner] - skipped, lengths) - unit * back]
+    string, length = sorted_suffixes(symbols, ends, lengths)
+
+    need = width // unit
+    long = np.flatnonzero(length >= need)
+    string, length = string[long], length[long]
+    prefixes = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.int32), need) if len(long) else np.empty((0, need))
+    begin, shared = ends[string] - length, np.zeros(len(long) + 1, bool)
+    for at in range(1, len(long), 1 << 14):
+        some = np.arange(at, min(at + (1 << 14), len(long)))
+        shared[some] = (prefixes[begin[some]] == prefixes[begin[some - 1]]).all(axis=1)
+    found = shared[:-1] | shared[1:] | (copies[owner[string]] > 1)
+    string, length = string[found], length[found]
+    return owner[string], np.diff(offsets)[owner[string]] - skipped[string] - unit * length
 
 
 def _sort_tiles(width: int):

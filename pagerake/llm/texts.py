@@ -1,6 +1,6 @@
 """Vectorised helpers over the texts of one Arrow batch.
 
-A batch is handled in slices of a few megabytes, so the arrays of a task stay
+A batch is handled in slices of half a megabyte, so the arrays of a task stay
 small whatever the batch size; one text is never split.  Null texts count as
 empty.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
