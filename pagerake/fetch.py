@@ -22,13 +22,16 @@ import ssl as _ssl
 import time
 import zlib
 from dataclasses import dataclass, replace
+from http.cookiejar import DefaultCookiePolicy
 from typing import Any, Iterator
 from urllib.parse import urlencode, urlsplit
 
 from .spec import Spec, SpecError, parse_json_path
 
 # Status codes that are retried (timeouts and connection resets are too).
-RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+RETRY_STATUSES = frozenset({408, 429, *range(500, 600)})
+# Shortest pause before a first retry, also for specs that ask for no pause between pages.
+LEAST_RETRY_PAUSE_S = 0.05
 # Output columns of every landed page.
 PAGE_COLUMNS = ("value", "page_index", "request_value", "status", "attempts", "error")
 PAGE_SCHEMA = "value string, page_index bigint, request_value string, status int, attempts int, error string"
@@ -325,14 +328,27 @@ def _tls_adapter(spec: Spec):
             kwargs["ssl_context"] = context
             return super().init_poolmanager(*args, **kwargs)
 
+        def proxy_manager_for(self, proxy, **kwargs):
+            return super().proxy_manager_for(proxy, ssl_context=context, **kwargs)
+
     return _TLSAdapter()
 
 
+def connection_key(spec: Spec) -> tuple:
+    """The settings that decide whether two specs can share a session."""
+    return (spec.transport, spec.transport_args, spec.proxy, json.dumps(spec.ssl, sort_keys=True),
+            spec.max_redirects, spec.verify_certs)
+
+
 def open_session(spec: Spec):
-    """One HTTP session per task, configured from the spec's connection settings."""
+    """One HTTP session per task, configured from the spec's connection settings.
+
+    The session keeps no cookies, so nothing a server sets for one chain is sent with another.
+    """
     import requests
 
     session = requests.Session()
+    session.cookies.set_policy(DefaultCookiePolicy(allowed_domains=[]))
     session.max_redirects = max(spec.max_redirects, 0)
     session.trust_env = False
     if spec.proxy:
@@ -394,6 +410,7 @@ def _retry_after(value: str | None) -> float | None:
 def send_once(session, spec: Spec, request: Request) -> Attempt:
     """One HTTP attempt.  Error texts never include URLs, headers or cookies."""
     import requests
+    import urllib3
 
     body, extra_headers = _encode_body(spec, request)
     headers = merge_headers(request.headers, extra_headers)
@@ -412,12 +429,17 @@ def send_once(session, spec: Spec, request: Request) -> Attempt:
         return Attempt(None, None, "timeout", True)
     except requests.exceptions.ConnectionError:
         return Attempt(None, None, "connection error", True)
+    status = response.status_code
     try:
         raw = response.content if spec.auto_decompress else response.raw.read(decode_content=False)
+    except (requests.exceptions.RequestException, urllib3.exceptions.HTTPError, OSError):
+        return Attempt(status, None, "body cut off", True)
     finally:
         response.close()
-    text = raw.decode(_charset(response.headers.get("Content-Type")), errors="replace")
-    status = response.status_code
+    try:
+        text = raw.decode(_charset(response.headers.get("Content-Type")), errors="replace")
+    except LookupError:  # a charset nobody knows
+        text = raw.decode("utf-8", errors="replace")
     if 200 <= status < 300:
         return Attempt(status, text, None, False)
     return Attempt(status, text, f"HTTP {status}", status in RETRY_STATUSES,
@@ -440,7 +462,7 @@ class Pacer:
 
     def after_failure(self, attempt_no: int, retry_after_s: float | None) -> None:
         """Wait once more before a retry: the pause (doubling), or the server's Retry-After."""
-        delay = self.wait * (2 ** (attempt_no - 1))
+        delay = max(self.wait, LEAST_RETRY_PAUSE_S) * (2 ** (attempt_no - 1))
         if retry_after_s is not None:
             delay = max(delay, retry_after_s)
         if delay > 0:
@@ -525,9 +547,11 @@ def run_chain(session, spec: Spec, request: Request, pacer: Pacer, *, start_inde
         index += 1
 
 
-def probe_total_pages(session, spec: Spec, pacer: Pacer) -> tuple[int, PageResult]:
-    """Fetch the first page and read the page count from ``totalPagesKey``."""
+def probe_total_pages(session, spec: Spec, pacer: Pacer) -> tuple[int | None, PageResult]:
+    """Fetch the first page and read the page count from ``totalPagesKey``; with ``onError=keep`` a failed page has none."""
     result = fetch_page(session, spec, Request.first(spec), pacer)
+    if result.error is not None and spec.on_error == "keep":
+        return None, result
     if result.error is not None:
         raise FetchError(f"first page failed after {result.attempts} attempt(s): {result.error}")
     total = _as_long(token_of(parse_body(result.body), spec.total_pages_key))

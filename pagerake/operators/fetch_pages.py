@@ -31,7 +31,17 @@ from pyspark.sql.functions import udtf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ..fetch import PAGE_COLUMNS, PAGE_SCHEMA, Pacer, Request, merge_headers, open_session, page_row, run_chain
+from ..fetch import (
+    PAGE_COLUMNS,
+    PAGE_SCHEMA,
+    Pacer,
+    Request,
+    connection_key,
+    merge_headers,
+    open_session,
+    page_row,
+    run_chain,
+)
 from ..session import ship_self
 from ..spec import Spec, SpecError, build_spec, canonical_options, load_spec, merge_fields, parse_spec_document
 
@@ -129,8 +139,7 @@ def fetch_pages(requests_df: DataFrame, spec: Spec | Mapping[str, Any] | None =
                             raise
                         out.append({**{k: row[k] for k in names}, **page_row(None, 0, None, None, 0, str(exc))})
                         continue
-                    session_key = (spec_row.transport, spec_row.transport_args, spec_row.proxy,
-                                   json.dumps(spec_row.ssl, sort_keys=True), spec_row.max_redirects)
+                    session_key = connection_key(spec_row)
                     if session_key not in sessions:
                         sessions[session_key] = open_session(spec_row)
                     pacer = pacers.setdefault(spec_row.wait_ms, Pacer(spec_row.wait_ms))
@@ -167,7 +176,7 @@ class FetchChain:
         row = {"base_url": base_url, "spec_json": spec_json, "params": params, "headers": headers,
                "data": data, "cookies": cookies}
         spec = _row_spec(None, {}, row, self._cache)
-        key = (spec.transport, spec.transport_args)
+        key = connection_key(spec)
         if key not in self._sessions:
             self._sessions[key] = open_session(spec)
         pacer = self._pacers.setdefault(spec.wait_ms, Pacer(spec.wait_ms))

@@ -82,19 +82,18 @@ def landed_records_parse(spark: SparkSession, folder: str) -> DataFrame:
     return written.withColumn("spec_id", F.col("spec_id").cast("bigint")).select(*RECORD_COLUMNS)
 
 
-def latest_order() -> list[Column]:
-    """Newest update first (missing ones last), then later fetch, smaller chain, later page, earlier position."""
-    return [F.col("updated_at").desc_nulls_last(), F.col("fetched_at").desc(), F.col("chain_id").asc(),
-            F.col("page_index").desc(), F.col("record_pos").asc()]
+def latest_rank() -> Column:
+    """Greatest for the newest update (missing ones last), then later fetch, smaller chain, later page, earlier position."""
+    return F.struct("updated_at", "fetched_at", (-F.col("chain_id")).alias("chain"), "page_index", (-F.col("record_pos")).alias("pos"))
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """Per (spec_id, record_id): the latest record and how many record rows share the key."""
     keyed = records.where(F.col("record_id").isNotNull())
-    w = Window.partitionBy("spec_id", "record_id")
-    ranked = keyed.withColumn("n_versions", F.count("*").over(w)).withColumn(
-        "_rank", F.row_number().over(w.orderBy(*latest_order())))
-    return ranked.where("_rank = 1").drop("_rank")
+    rest = [c for c in keyed.columns if c not in ("spec_id", "record_id")]
+    latest = keyed.groupBy("spec_id", "record_id").agg(
+        F.max_by(F.struct(*rest), latest_rank()).alias("latest"), F.count("*").alias("n_versions"))
+    return latest.select("spec_id", "record_id", "latest.*", "n_versions")
 
 
 def record_latest_version(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,7 +186,7 @@ def sql_lateral_counts(spark: SparkSession, requests_view: str, base_url: str, s
         SELECT r.{key}, CAST(coalesce(sum(size(from_json(get_json_object(p.value, '$.data'), 'array<string>'))), 0)
                              AS BIGINT) AS n_events,
                count(*) AS n_pages
-        FROM {requests_view} r,
+        FROM (SELECT /*+ REPARTITION({spark.sparkContext.defaultParallelism}) */ * FROM {requests_view}) r,
              LATERAL fetch_chain({_sql_literal(base_url)}, {spec_text},
                                  map('{key}', CAST(r.{key} AS STRING))) p
         GROUP BY r.{key}
@@ -208,12 +208,13 @@ def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str
     are never fetched again.  Returns page_index, records on the page and the run that landed it."""
     spec = load_spec(dict(options), base_url)
     path = new_table_path(spark, "resumable_landed")
-    run1 = scan(spark, base_url, {**dict(options), "includeMetadata": "true", "numValues": str(first_run_pages)})
+    run1 = scan(spark, base_url, {**dict(options), "includeMetadata": "true", "numValues": str(min(first_run_pages, spec.num_values))})
     run1.withColumn("run_no", F.lit(1)).write.parquet(path)
     landed = spark.read.parquet(path)
     state = page_state_of(landed.select(*PAGE_COLUMNS), spec)
     last = state.orderBy(F.col("page_index").desc()).limit(1).select("page_index", "has_next", "next_value").collect()
-    if last and last[0]["has_next"] and last[0]["next_value"] is not None:
+    left = spec.num_values - landed.where(F.col("error").isNull()).count()
+    if left > 0 and last and last[0]["has_next"] and last[0]["next_value"] is not None:
         resumed = dict(options)
         if spec.location == "endpoint":
             resumed["endpoint"] = last[0]["next_value"]
@@ -221,7 +222,7 @@ def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str
             placed = dict(getattr(spec, spec.location))
             placed[spec.attr_name] = last[0]["next_value"]
             resumed[spec.location] = json.dumps(placed)
-        resumed = {k: v for k, v in resumed.items() if k.lower() != "numvalues"}
+        resumed = {**{k: v for k, v in resumed.items() if k.lower() != "numvalues"}, "numValues": str(left)}
         offset = int(last[0]["page_index"]) + 1
         run2 = scan(spark, base_url, {**resumed, "includeMetadata": "true"})
         run2.withColumn("page_index", F.col("page_index") + offset).withColumn("run_no", F.lit(2)).select(

@@ -77,9 +77,9 @@ def connection_settings_resolve(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_predicate_translate(spark: SparkSession, folder: str) -> DataFrame:
     """Continue tests as declared operator and operand; legacy code text is translated, never run."""
     t = specs(spark, folder).where("parsed AND paginator_object")
-    legacy_op = F.regexp_extract(F.trim("filter_text"), r'^(==|!=) "(.*)"$', 1)
-    legacy_operand = F.regexp_extract(F.trim("filter_text"), r'^(==|!=) "(.*)"$', 2)
-    supported = F.trim("filter_text").rlike(r'^(==|!=) "(.*)"$')
+    legacy_op = F.regexp_extract(F.trim("filter_text"), r'^(==|!=) "([^"]*)"$', 1)
+    legacy_operand = F.regexp_extract(F.trim("filter_text"), r'^(==|!=) "([^"]*)"$', 2)
+    supported = F.trim("filter_text").rlike(r'^(==|!=) "([^"]*)"$')
     return t.select(
         "spec_id",
         F.col("token_key").alias("key_path"),
@@ -135,10 +135,10 @@ f AS (SELECT spec_id, p->>'key' AS key_path, p->>'validationFilter' AS vf, p->>'
       FROM s WHERE json_type(p) = 'OBJECT')
 SELECT spec_id, key_path, vf IS NOT NULL AS legacy,
        CASE WHEN vf IS NULL THEN op
-            WHEN regexp_matches(trim(vf), '^(==|!=) "(.*)"$')
-            THEN CASE WHEN regexp_extract(trim(vf), '^(==|!=) "(.*)"$', 1) = '==' THEN 'eq' ELSE 'ne' END END AS op,
+            WHEN regexp_matches(trim(vf), '^(==|!=) "([^"]*)"$')
+            THEN CASE WHEN regexp_extract(trim(vf), '^(==|!=) "([^"]*)"$', 1) = '==' THEN 'eq' ELSE 'ne' END END AS op,
        CASE WHEN vf IS NULL THEN operand
-            WHEN regexp_matches(trim(vf), '^(==|!=) "(.*)"$') THEN regexp_extract(trim(vf), '^(==|!=) "(.*)"$', 2)
+            WHEN regexp_matches(trim(vf), '^(==|!=) "([^"]*)"$') THEN regexp_extract(trim(vf), '^(==|!=) "([^"]*)"$', 2)
        END AS operand
 FROM f
 """
@@ -183,7 +183,7 @@ r AS (
       WHEN t = 'eval' AND (pa ->> 'eval' IS NOT NULL OR (pa ->> 'addDays' IS NULL AND pa ->> 'template' IS NULL
                                                          AND pa ->> 'regex' IS NULL)) THEN 'eval'
       WHEN pg ->> 'key' IS NULL OR NOT (
-             coalesce(regexp_matches(trim(pg ->> 'validationFilter'), '^(==|!=) "(.*)"$'), false)
+             coalesce(regexp_matches(trim(pg ->> 'validationFilter'), '^(==|!=) "([^"]*)"$'), false)
              OR (coalesce(pg ->> 'op' IN ('eq', 'ne', 'in', 'matches', 'lt', 'le', 'gt', 'ge'), false)
                  AND pg ->> 'value' IS NOT NULL)) THEN 'predicate'
       END

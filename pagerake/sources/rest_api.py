@@ -64,8 +64,6 @@ from ..fetch import (
 from ..spec import Spec, load_spec
 
 VALUE_SCHEMA = "value string"
-# Pages a cursor stream fetches per trigger unless maxPagesPerTrigger says otherwise.
-DEFAULT_PAGES_PER_TRIGGER = 100
 
 
 def _schema_of(spec: Spec) -> str:
@@ -172,6 +170,8 @@ class RestApiReader(DataSourceReader):
                 total, probe = probe_total_pages(session, spec, Pacer(spec.wait_ms))
             finally:
                 session.close()
+        if total is None:  # the failed first page is all there is to report
+            total = first
         count = max(0, min(total - first + 1, spec.num_values))
         if count == 0:
             return [ChainPartition(0)] if probe is None else [PageRangePartition(first, first + 1, first, probe)]
@@ -219,7 +219,7 @@ class PageRangeStreamReader(DataSourceStreamReader):
                 total, _probe = probe_total_pages(session, spec, Pacer(spec.wait_ms))
             finally:
                 session.close()
-        self._latest = max(self._latest, total - self.first + 1)
+        self._latest = max(self._latest, (total or 0) - self.first + 1)
         return {"pages": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
@@ -250,10 +250,11 @@ def _digest(body: str | None) -> str | None:
 
 
 class CursorStreamReader(SimpleDataSourceStreamReader):
-    """Cursor stream polled on the driver, at most ``maxPagesPerTrigger`` pages per trigger.
+    """Cursor stream polled on the driver.
 
-    Each trigger passes at most ``maxPagesPerTrigger`` (default 100) pages
-    through the driver.  Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain
+    A trigger reads to the end of the chain, so an ``availableNow`` run is complete; with
+    ``maxPagesPerTrigger`` it reads that many pages and the next trigger goes on.  The chain ends
+    after ``numValues`` pages, and at a paging value already sent in the same trigger.  Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain
     goes on, ``value`` is the next paging value to send.  Once the last page
     was read (``done``), ``value`` is that page's paging value and the page
     is re-polled each trigger; it is emitted again only if its digest changed.
@@ -290,6 +291,7 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
         try:
             request = self._request_for(value)
             budget = max_pages if max_pages is not None else spec.num_values
+            sent = {value}
             first_poll_of_done = bool(start.get("done"))
             while budget > 0:
                 result = fetch_page(session, spec, request, pacer)
@@ -306,22 +308,23 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
                 budget -= 1
                 token = token_of(parse_body(result.body), spec.token_key) if spec.paginated else "null"
                 nxt = next_value(spec, value, token) if spec.paginated and continues(token, spec.op, spec.operand) else None
-                if nxt is None:
+                if nxt is None or nxt in sent or index + 1 >= spec.num_values:
                     return rows, {"page_index": index, "value": value, "done": True, "digest": digest}
                 index, value = index + 1, nxt
+                sent.add(nxt)
                 request = place_value(spec, request, nxt)
             return rows, {"page_index": index, "value": value, "done": False, "digest": None}
         finally:
             session.close()
 
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        rows, end = self._poll(start, self.spec.max_pages_per_trigger or DEFAULT_PAGES_PER_TRIGGER)
+        rows, end = self._poll(start, self.spec.max_pages_per_trigger)
         return iter(rows), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
         """Replay of a planned batch after a restart: fetch again from ``start`` up to ``end``."""
-        pages = max(1, int(end["page_index"]) - int(start["page_index"]) + 1)
-        rows, _ = self._poll(start, pages)
+        pages = int(end["page_index"]) - int(start["page_index"]) + bool(end.get("done"))
+        rows, _ = self._poll(start, pages) if pages else ([], end)
         return iter(rows)
 
     def commit(self, end: dict) -> None:

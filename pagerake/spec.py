@@ -48,7 +48,7 @@ EXTRA_FIELDS = (
 ALL_FIELDS = MAP_FIELDS + STRING_FIELDS + INT_FIELDS + BOOL_FIELDS + EXTRA_FIELDS
 _CANONICAL = {name.lower(): name for name in ALL_FIELDS}
 
-_LEGACY_FILTER = re.compile(r'^(==|!=) "(.*)"$', re.DOTALL)
+_LEGACY_FILTER = re.compile(r'^(==|!=) "([^"]*)"$')
 
 
 class SpecError(ValueError):

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import http.client
 import json
+import time
+import types
 
 import pytest
+import requests
+from requests.cookies import extract_cookies_to_jar
+from urllib3.exceptions import ProtocolError
 
 from pagerake.fetch import (
     FetchError,
     Pacer,
     Request,
+    connection_key,
     continues,
+    fetch_page,
     join_url,
     next_value,
     open_session,
@@ -156,3 +164,52 @@ def test_links_to_another_origin_are_not_followed():
     assert [r["request_value"] for r in rows[:2]] == ["links/1", "/links/2"]
     assert "another origin" in rows[-1]["error"]
     assert all("elsewhere" not in url for url in api.calls)
+
+
+class _Scripted(FakeApi):
+    """Answers in turn with made-up failures, then with a page."""
+
+    def __init__(self, *answers):
+        super().__init__()
+        self.answers = list(answers)
+
+    def send(self, request, **kwargs):
+        answer = self.answers.pop(0) if self.answers else 200
+        reply = self._reply(request, 200 if answer == "cut" else answer, {"data": []})
+        if answer == "cut":
+            def broken(*_args, **_kwargs):
+                raise ProtocolError("the connection closed inside the body")
+                yield b""
+
+            reply.raw.stream = broken
+        return reply
+
+
+@pytest.mark.parametrize("failure", [500, 501, 520, 524, 599, 429, "cut"])
+def test_passing_failures_are_retried(failure):
+    spec = load_spec({"waitMili": "0"}, BASE)
+    session = open_session(spec)
+    session.mount("http://", _Scripted(failure, failure))
+    started = time.monotonic()
+    page = fetch_page(session, spec, Request.first(spec), Pacer(0))
+    assert (page.status, page.error, page.attempts) == (200, None, 3)
+    assert time.monotonic() - started >= 0.1
+
+
+def test_sessions_keep_no_cookies():
+    session = open_session(load_spec({}, BASE))
+    head = http.client.HTTPMessage()
+    head["Set-Cookie"] = "session=of-the-first-chain; Path=/"  # made up
+    raw = types.SimpleNamespace(_original_response=types.SimpleNamespace(msg=head))
+    extract_cookies_to_jar(session.cookies, requests.Request("GET", "http://api.test/").prepare(), raw)
+    assert not list(session.cookies)
+
+
+def test_connection_settings_decide_on_sharing_a_session():
+    keys = {connection_key(load_spec(extra, BASE)) for extra in (
+        {}, {"maxRedirects": "3"}, {"proxyHost": "p", "proxyPort": "8080"}, {"verifySslCerts": "false"}, {"sslContext": '{"ciphers": "AES256"}'})}
+    assert len(keys) == 5
+
+
+def test_compound_legacy_tests_are_rejected():
+    assert legacy_predicate('== "a" || "x" == "x"') is None
