@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,9 @@ class WindowTable:
         offsets[-1] -= 1
         hashes = _words(data, offsets)[3].reshape(len(texts), size)
         block = min(2, size)
-        shift = np.full(1 << _SHIFT_BITS, size - block + 1, np.int64)
+        shift = np.full(1 << _SHIFT_BITS, size - block + 1, np.uint16)
         for end in range(block - 1, size):
-            np.minimum.at(shift, _block(hashes[:, end - block + 1], hashes[:, end]), size - 1 - end)
+            np.minimum.at(shift, _block(hashes[:, end - block + 1], hashes[:, end]), np.uint16(size - 1 - end))
         whole = _whole(hashes)
         order = np.argsort(whole, kind="stable")
         return cls(size, shift, whole[order], [texts[i] for i in order], [sorted(windows[texts[i]]) for i in order])
@@ -139,15 +140,19 @@ _FOUND = pa.struct([("n_words", pa.int64()), ("hit", pa.list_(pa.int32())), ("it
 _FOUND_DDL = "struct<n_words:bigint,hit:array<int>,items:array<string>>"
 
 
-def _scan(spark, items: list[tuple[str | None, str | None]], size: int):
-    names = [name for name, _text in items]
-    tables = spark.sparkContext.broadcast((names, window_tables([(i, text) for i, (_name, text) in enumerate(items)], size)))
+@lru_cache(maxsize=1)
+def _tables_of(texts: tuple[str | None, ...], size: int) -> list[WindowTable]:
+    return window_tables(list(enumerate(texts)), size)
 
+
+def _scan(items: list[tuple[str | None, str | None]], size: int):
+    names, bodies = tuple(name for name, _text in items), tuple(text for _name, text in items)
+
+    # tasks get the items, a fraction of the size of their tables, and build the tables once per process
     @F.arrow_udf(_FOUND_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        names, search = tables.value
         return pa.array([{"n_words": words, "hit": hit, "items": [names[i] for i in sorted(items) if names[i] is not None]}
-                         for words, hit, items in _search(texts, search)], _FOUND)
+                         for words, hit, items in _search(texts, _tables_of(bodies, size))], _FOUND)
 
     return scan
 
@@ -173,10 +178,9 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     items without words match nothing; an item without a name marks words but is not listed.  An empty
     benchmark finds nothing.  All other columns and repeated rows pass through.
     """
-    spark = docs.sparkSession
-    ship_self(spark)
+    ship_self(docs.sparkSession)
     for number, items in enumerate(_passes(benchmark, item, item_text, pass_words)):
-        scanned = _scan(spark, items, window)(F.col(text).cast("string"))
+        scanned = _scan(items, window)(F.col(text).cast("string"))
         if not number:
             docs = docs.withColumn("_found", scanned)
             continue

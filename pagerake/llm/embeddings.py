@@ -162,11 +162,10 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
 
     axes = _directions(distinct, count, MOST_FITTED)
     reach = 2 - 2 * least_cosine + 1e-9
-    shared = spark.sparkContext.broadcast(axes)
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
-        leading = _matrix(column) @ shared.value
+        leading = _matrix(column) @ axes
         return pa.FixedSizeListArray.from_arrays(pa.array(leading.ravel()), leading.shape[1]).cast(pa.list_(pa.float64()))
 
     size = max(interval, -(-count // MOST_INTERVALS))

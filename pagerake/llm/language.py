@@ -23,7 +23,7 @@ UNKNOWN = "und"
 LONGEST = 4
 #: Labelled texts the model is fitted on, at most (chosen by a hash of their key), and entries it keeps per table.
 MOST_EXAMPLES = 8_000
-MOST_ENTRIES = 200_000
+MOST_ENTRIES = 20_000
 _SLICE_CHARS = 1 << 18
 
 
@@ -94,7 +94,7 @@ class Model:
             items, row = np.unique(part["item"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
             seen = np.full((len(items), len(languages)), 0.1)
             seen[row, part["language"].to_numpy(np.int64)] += part["seen"].to_numpy()
-            self.tables.append((items, np.log(seen / seen.sum(axis=0, keepdims=True)) if len(items) else seen))
+            self.tables.append((items, np.log(seen / seen.sum(axis=0, keepdims=True)).astype(np.float16) if len(items) else seen))
 
     def _known(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         items, _logs = self.tables[size]
@@ -170,13 +170,11 @@ def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFram
     Null texts and texts without a letter are ``und`` with score 0, and so is every text if the model
     learnt no language.  Other columns and repeated rows pass through.
     """
-    spark = docs.sparkSession
-    ship_self(spark)
-    shared = spark.sparkContext.broadcast(model)
+    ship_self(docs.sparkSession)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.predict(texts)
+        names, scores = model.predict(texts)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return docs.withColumn("_language", identify(F.col(text).cast("string")))

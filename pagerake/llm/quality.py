@@ -140,13 +140,13 @@ def fit(examples: DataFrame, bits: int = BITS, rounds: int = ROUNDS, most: int =
     return Leader(sums, squares).weights().astype(np.float32)
 
 
-def scorer(spark, weights: np.ndarray):
+def scorer(weights: np.ndarray):
     """Arrow UDF: a text column to its score."""
-    shared = spark.sparkContext.broadcast(weights)
+    small = weights.astype(np.float16)  # half a megabyte travels with the task itself
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(score(texts, shared.value))
+        return pa.array(score(texts, small))
 
     return quality
 
@@ -168,4 +168,4 @@ def with_quality(docs: DataFrame, examples: DataFrame, text: str = "text") -> Da
     ``examples`` holds ``doc_id``, ``text`` and ``label``.  Null texts score as empty ones; all other
     columns and repeated rows pass through.
     """
-    return docs.withColumn("_quality", scorer(docs.sparkSession, fit(examples))(F.col(text).cast("string")))
+    return docs.withColumn("_quality", scorer(fit(examples))(F.col(text).cast("string")))
