@@ -4,7 +4,7 @@ Words are runs of letters and digits or runs of punctuation; single words and
 pairs are hashed into a fixed number of weights (a word repeated at once is one
 kind of pair, whatever the word).  Training follows the
 regularised leader (FTRL-Proximal), one labelled text after another, on several
-partitions at once whose weights are averaged after every round.  A text's score
+parts at once whose weights are averaged after every round.  A text's score
 is a sparse dot product.
 """
 
@@ -96,18 +96,18 @@ class Leader:
 
 
 def _learn(state, bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One round over the texts of one part, starting from the shared state."""
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by("place")
         sums, squares = state.value
         leader = Leader(sums.copy(), squares.copy())
-        for batch in batches:
-            labels, row = batch.column("label").to_numpy(), 0
-            for numbers, first in features(batch.column("text"), bits):
-                for a, b in zip(first[:-1], first[1:], strict=True):
-                    leader.learn(numbers[a:b], labels[row])
-                    row += 1
+        labels, row = part.column("label").to_numpy(), 0
+        for numbers, first in features(part.column("text").combine_chunks(), bits):
+            for a, b in zip(first[:-1], first[1:], strict=True):
+                leader.learn(numbers[a:b], labels[row])
+                row += 1
         at = np.flatnonzero(leader.squares)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(leader.sums[at]), pa.array(leader.squares[at])],
-                                         ["number", "sums", "squares"])
+        return pa.table({"number": at, "sums": leader.sums[at], "squares": leader.squares[at]})
     return run
 
 
@@ -125,14 +125,14 @@ def fit(examples: DataFrame, bits: int = BITS, rounds: int = ROUNDS, most: int =
     share = min(1.0, most / max(1, known.count()))
     sample = (known.where(place < int(share * 1_000_000))
               .select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(key, text).alias("place"))
-              .repartition(PARTS, F.pmod("place", F.lit(PARTS))).sortWithinPartitions("place"))
+              .withColumn("part", F.pmod("place", F.lit(PARTS))).groupBy("part"))
     sums, squares = np.zeros(1 << bits), np.zeros(1 << bits)
     for _round in range(rounds):
         state = spark.sparkContext.broadcast((sums, squares))
-        learnt = (sample.mapInArrow(_learn(state, bits), "number bigint, sums double, squares double")
+        learnt = (sample.applyInArrow(_learn(state, bits), "number bigint, sums double, squares double")
                   .groupBy("number").agg(F.sum("sums").alias("sums"), F.sum("squares").alias("squares"), F.count("*").alias("parts")).toPandas())
         at = learnt["number"].to_numpy(np.int64)
-        # a weight no text of a partition touched keeps that partition's old state
+        # a weight no text of a part touched keeps its old state there
         old = PARTS - learnt["parts"].to_numpy()
         sums[at] = (learnt["sums"].to_numpy() + old * sums[at]) / PARTS
         squares[at] = (learnt["squares"].to_numpy() + old * squares[at]) / PARTS
