@@ -6,6 +6,8 @@ and read with ``variant_get``; nothing here runs Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,31 +44,18 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def path_steps(path: Column) -> Column:
-    """``$.a.b`` / ``$['a']`` / ``$`` as an array of keys (``[]`` for ``$``)."""
-    body = F.regexp_replace(path, r"^\$", "")
-    keys = F.regexp_extract_all(body, F.lit(r"""\.([^.\[\]]+)|\['([^']*)'\]"""), 0)
-    return F.transform(keys, lambda k: F.regexp_replace(k, r"""^\.|^\['|'\]$""", ""))
-
-
-def at_dynamic_path(v: Column, path: Column) -> Column:
-    """The variant at a per-row JSON path made of object keys (``$``, ``$.a``, ``$.a.b``)."""
-    return F.aggregate(
-        path_steps(path), v,
-        lambda acc, key: F.element_at(F.try_variant_get(acc, "$", "map<string,variant>"), key),
-    )
+# Record paths: object keys below the root, as ``$.a.b`` or ``$['a b']``.
+_KEY_PATH = r"^\$(\.[^.\[\]]+|\['[^'?]+'\])*$"
 
 
-def record_array(v: Column, path: Column, known_paths: list[str] | None = None) -> Column:
+def record_array(v: Column, path: Column, known_paths: list[str]) -> Column:
     """Records at a path: the array's elements, or the value itself when it is an object.
 
-    With ``known_paths`` (the distinct paths of a small spec table) each path is
-    read with a literal ``variant_get``; otherwise the path is walked per row.
+    ``known_paths`` are the distinct paths of the (small) spec table; each is read with a
+    literal ``variant_get``.  Null for a path that is not made of object keys.
     """
-    if known_paths:
-        node = F.coalesce(*[F.when(path == p, F.try_variant_get(v, p, "variant")) for p in known_paths])
-    else:
-        node = at_dynamic_path(v, path)
+    nodes = [F.when(path == p, F.try_variant_get(v, p, "variant")) for p in known_paths if re.match(_KEY_PATH, p)]
+    node = F.coalesce(*nodes, F.lit(None).cast("variant"))
     as_array = F.try_variant_get(node, "$", "array<variant>")
     return F.when(path.isNull() | node.isNull(), F.lit(None)).when(
         as_array.isNotNull(), as_array
@@ -90,7 +79,7 @@ def epoch_micros_to_ntz(micros: Column) -> Column:
     return F.when(in_range, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + interval)
 
 
-_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}:?\d{2})$"
+_ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 

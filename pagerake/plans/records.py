@@ -34,7 +34,7 @@ def known_paths(spark: SparkSession, folder: str) -> list[str]:
     return sorted(r["records_path"] for r in rows.collect())
 
 
-def page_records(pages: DataFrame, keep: list[str], paths: list[str] | None = None) -> DataFrame:
+def page_records(pages: DataFrame, keep: list[str], paths: list[str]) -> DataFrame:
     """Records of pages that carry ``records_path``: ``keep`` columns, record_pos and the record variant."""
     body = F.col("v") if "v" in pages.columns else parsed("value")
     exploded = pages.select(*keep, F.posexplode(record_array(body, F.col("records_path"), paths)).alias(

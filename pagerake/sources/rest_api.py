@@ -219,7 +219,7 @@ class PageRangeStreamReader(DataSourceStreamReader):
                 total, _probe = probe_total_pages(session, spec, Pacer(spec.wait_ms))
             finally:
                 session.close()
-        self._latest = max(self._latest, (total or 0) - self.first + 1)
+        self._latest = max(self._latest, min((total or 0) - self.first + 1, spec.num_values))
         return {"pages": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
@@ -254,8 +254,10 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
 
     A trigger reads to the end of the chain, so an ``availableNow`` run is complete; with
     ``maxPagesPerTrigger`` it reads that many pages and the next trigger goes on.  The chain ends
-    after ``numValues`` pages, and at a paging value already sent in the same trigger.  Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain
-    goes on, ``value`` is the next paging value to send.  Once the last page
+    after ``numValues`` pages, and at a paging value already sent in the same trigger.
+
+    Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain goes on,
+    ``value`` is the next paging value to send.  Once the last page
     was read (``done``), ``value`` is that page's paging value and the page
     is re-polled each trigger; it is emitted again only if its digest changed.
     """

@@ -372,6 +372,13 @@ _REASON_TEXT = {
 
 
 def read_spec_file(path: str) -> str:
+    """Text of a spec file: a local path, or a URI of any store Arrow can open (``hdfs://``, ``s3://``, ``gs://``)."""
+    if "://" in path:
+        from pyarrow import fs
+
+        store, inner = fs.FileSystem.from_uri(path)
+        with store.open_input_stream(inner) as stream:
+            return stream.read().decode("utf-8")
     with open(path, encoding="utf-8") as handle:
         return handle.read()
 

@@ -1,25 +1,26 @@
 """Micro-batch sinks that make streaming results exact and restartable without
 ever deleting or overwriting earlier output.
 
-Every micro-batch writes into its own folder ``<target>/batch_id=<id>``; a
-folder with a ``_SUCCESS`` marker is a landed batch, and a replayed batch
-whose folder is already landed is skipped.  Output is only ever added, so a
-restart on the same checkpoint neither loses nor doubles input.
+Every attempt to land a micro-batch writes into a folder of its own,
+``<target>/batch_id=<id>/attempt=<name>``, and counts only once it has its
+``_SUCCESS`` marker.  A replayed batch that has landed is skipped; what a lost
+attempt left behind is never read.  So a restart on the same checkpoint neither
+loses nor doubles input.
 
 * :func:`append_batches` lands each batch's rows;
 * :func:`complete_each_batch` lands each batch's complete result of a stateful
   aggregation (read the newest with :func:`read_newest_batch`);
-* :func:`append_distinct` lands only rows not landed before (the landed rows
-  are the de-duplication state, read back only for the days and buckets a
-  batch touches);
-* :func:`upsert_latest` lands, per batch, the new newest row of every key in
-  the hash buckets the batch touches (read the current table with
-  :func:`read_latest_buckets`).
+* :func:`append_distinct` lands only rows not landed before (it reads back the
+  row keys of the days a batch touches, not the rows);
+* :func:`upsert_latest` lands the newest row of each key in the batch, and the
+  whole table again only when the batches since then have grown as large
+  (read the current table with :func:`read_latest`).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,42 +33,33 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _landed(spark: SparkSession, path: str) -> bool:
-    fs, _ = _fs(spark, path)
-    return fs.exists(_fs(spark, os.path.join(path, "_SUCCESS"))[1])
+def landed_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of each batch landed under ``target`` by batch id, ascending."""
+    fs, pattern = _fs(spark, os.path.join(target, "batch_id=*", "attempt=*", "_SUCCESS"))
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        found.setdefault(int(attempt.getParent().getName().split("=", 1)[1]), str(attempt))
+    return dict(sorted(found.items()))
 
 
-def batch_path(target: str, batch_id: int) -> str:
-    return os.path.join(target, f"batch_id={batch_id}")
-
-
-def landed_batches(spark: SparkSession, target: str) -> list[int]:
-    """Ids of the batches landed under ``target`` (folders with a success marker), ascending."""
-    fs, hpath = _fs(spark, target)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id=") and _landed(spark, str(status.getPath())):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _land(batch: DataFrame, target: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    path = batch_path(target, batch_id)
-    if _landed(batch.sparkSession, path):
-        return
-    writer = batch.write.mode("append")
+def _land(batch: DataFrame, target: str, batch_id: int, partition_by: list[str] | None = None,
+          kind: str = "rows") -> None:
+    writer = batch.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(os.path.join(target, f"batch_id={batch_id}", f"attempt={kind}-{uuid.uuid4().hex}"))
+
+
+def _read(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
+    return spark.read.option("basePath", target).parquet(*folders).drop("attempt")
 
 
 def append_batches(target: str) -> Callable[[DataFrame, int], None]:
     """Land each micro-batch's rows under its batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, target, batch_id)
+        if batch_id not in landed_batches(batch.sparkSession, target):
+            _land(batch, target, batch_id)
     return sink
 
 
@@ -76,103 +68,96 @@ def complete_each_batch(target: str) -> Callable[[DataFrame, int], None]:
     return append_batches(target)
 
 
+def _landed_or_fail(spark: SparkSession, target: str) -> dict[int, str]:
+    landed = landed_batches(spark, target)
+    if not landed:
+        raise FileNotFoundError(f"no landed batch under {target}")
+    return landed
+
+
 def read_newest_batch(spark: SparkSession, target: str) -> DataFrame:
     """The newest landed complete result under ``target``."""
-    ids = landed_batches(spark, target)
-    if not ids:
-        raise FileNotFoundError(f"no landed batch under {target}")
-    return spark.read.parquet(batch_path(target, ids[-1]))
+    landed = _landed_or_fail(spark, target)
+    return spark.read.parquet(landed[max(landed)])
 
 
 def read_all_batches(spark: SparkSession, target: str) -> DataFrame:
     """Every landed batch under ``target``, with its ``batch_id`` (one read over all batch folders)."""
-    paths = [batch_path(target, i) for i in landed_batches(spark, target)]
-    if not paths:
-        raise FileNotFoundError(f"no landed batch under {target}")
-    return spark.read.option("basePath", target).parquet(*paths)
-
-
-def _all(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for cond in conditions[1:]:
-        out = out & cond
-    return out
-
+    return _read(spark, target, list(_landed_or_fail(spark, target).values()))
 
-def _any(conditions: list[Column]) -> Column:
-    if not conditions:
-        return F.lit(False)
-    out = conditions[0]
-    for cond in conditions[1:]:
-        out = out | cond
-    return out
 
-
-def append_distinct(target: str, columns: list[str], day_column: str, buckets: int = 32
-                    ) -> Callable[[DataFrame, int], None]:
+def append_distinct(target: str, columns: list[str], day_column: str) -> Callable[[DataFrame, int], None]:
     """Land rows (all ``columns`` equal, nulls equal) not landed before.
 
-    Rows are partitioned by the day of ``day_column`` and a hash bucket, and a
-    batch reads back only the partitions its own rows fall in, so the work per
-    batch follows the batch, not the table (late rows included).
+    Each row lands with a digest of all its columns, partitioned by the day of
+    ``day_column``.  A batch reads back only the digests of its own days, so the
+    work per batch follows the batch, not the table (late rows included).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _landed(spark, batch_path(target, batch_id)):
+        landed = landed_batches(spark, target)
+        if batch_id in landed:
             return
-        rows = (batch.select(*columns).dropDuplicates()
-                .withColumn("_h", F.xxhash64(*columns))
-                .withColumn("part_day", F.to_date(day_column))
-                .withColumn("part_bucket", F.pmod(F.col("_h"), F.lit(buckets)).cast("int")))
-        earlier = [batch_path(target, i) for i in landed_batches(spark, target)]
-        if earlier:
-            touched = rows.select("part_day", "part_bucket").distinct().collect()
-            scope = _any([(F.col("part_day").eqNullSafe(F.lit(r["part_day"])) &
-                           (F.col("part_bucket") == r["part_bucket"])) for r in touched])
-            seen = spark.read.option("basePath", target).parquet(*earlier).where(scope).select(*columns)
-            seen = seen.withColumn("_h", F.xxhash64(*columns))
-            cond = (rows["_h"] == seen["_h"]) & _all([rows[c].eqNullSafe(seen[c]) for c in columns])
-            rows = rows.join(seen, cond, "left_anti")
-        _land(rows.drop("_h"), target, batch_id, ["part_day", "part_bucket"])
+        as_text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
+        rows = (batch.select(*columns, F.sha2(as_text, 256).alias("row_key"), F.to_date(day_column).alias("part_day"))
+                .dropDuplicates(["row_key"]).persist())
+        try:
+            fresh = rows
+            if landed:
+                days = [r["part_day"] for r in rows.select("part_day").distinct().collect()]
+                touched = F.col("part_day").isin([d for d in days if d is not None])
+                if None in days:
+                    touched = touched | F.col("part_day").isNull()
+                seen = _read(spark, target, list(landed.values())).where(touched).select("row_key")
+                fresh = rows.join(seen, "row_key", "left_anti").select(*rows.columns)
+            _land(fresh, target, batch_id, ["part_day"])
+        finally:
+            rows.unpersist()
     return sink
 
 
-def read_latest_buckets(spark: SparkSession, target: str) -> DataFrame:
-    """The current table of an :func:`upsert_latest` target: each bucket from the newest batch holding it."""
-    fs, _ = _fs(spark, target)
-    newest: dict[int, str] = {}
-    for batch_id in landed_batches(spark, target):
-        folder = batch_path(target, batch_id)
-        for status in fs.listStatus(_fs(spark, folder)[1]):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                newest[int(name.split("=", 1)[1])] = os.path.join(folder, name)
-    if not newest:
-        raise FileNotFoundError(f"no landed batch under {target}")
-    current = spark.read.option("basePath", target).parquet(*[newest[b] for b in sorted(newest)])
-    return current.drop("batch_id")
+def _newest(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
+def _current_folders(landed: dict[int, str]) -> list[str]:
+    """The newest folder that holds the whole table, then the batches landed after it."""
+    folders = list(landed.values())
+    whole = [i for i, folder in enumerate(folders) if os.path.basename(folder).startswith("attempt=whole-")]
+    return folders[whole[-1]:] if whole else folders
+
 
+def read_latest(spark: SparkSession, target: str, key: list[str], order: list[Column]) -> DataFrame:
+    """The current table of an :func:`upsert_latest` target: the newest row per ``key`` by ``order``."""
+    folders = _current_folders(_landed_or_fail(spark, target))
+    return _newest(_read(spark, target, folders).drop("batch_id"), key, order)
 
-def upsert_latest(target: str, key: list[str], order: list[Column], buckets: int = 16
-                  ) -> Callable[[DataFrame, int], None]:
-    """Land the newest row per ``key`` (by ``order``) of every bucket a batch touches; an older row never wins."""
-    def newest(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*key).orderBy(*order)
-        return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+def upsert_latest(target: str, key: list[str], order: list[Column]) -> Callable[[DataFrame, int], None]:
+    """Upsert the newest row per ``key`` (by ``order``); an older row never wins.
+
+    A batch lands only its own rows.  Once the batches since the last whole table
+    hold as many bytes as that table, the next one lands the whole table, so what is
+    written stays in proportion to what arrived and a read covers at most about twice the table.
+    """
+    def size(spark: SparkSession, folder: str) -> int:
+        fs, path = _fs(spark, folder)
+        return fs.getContentSummary(path).getLength()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _landed(spark, batch_path(target, batch_id)):
+        landed = landed_batches(spark, target)
+        if batch_id in landed:
             return
-        latest = newest(batch).withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
-        try:
-            if landed_batches(spark, target):
-                touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-                old = read_latest_buckets(spark, target).where(F.col("bucket").isin(touched))
-                merged = newest(old.unionByName(latest))
-            else:
-                merged = latest
-            _land(merged, target, batch_id, ["bucket"])
-        finally:
-            latest.unpersist()
+        rows = _newest(batch, key, order)
+        if not landed:
+            _land(rows, target, batch_id, kind="whole")
+            return
+        whole, *since = _current_folders(landed)
+        if sum(size(spark, folder) for folder in since) < size(spark, whole):
+            _land(rows, target, batch_id)
+        else:
+            earlier = read_latest(spark, target, key, order)
+            _land(_newest(earlier.unionByName(rows), key, order), target, batch_id, kind="whole")
     return sink
