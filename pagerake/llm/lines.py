@@ -18,8 +18,6 @@ from pyspark.sql.types import StringType
 from ..plans.common import persist_table
 from ..session import ship_self
 
-#: Shorter lines (headings, single words) repeat by chance and always stay.
-LEAST_WORDS = 5
 _UNITS = "row_a bigint, row_b int, unnamed boolean, key string, rank bigint, start int, stop int, high bigint, low bigint"
 
 
@@ -59,13 +57,14 @@ def _without(texts: pa.Array, gone: pa.Array, break_at: pa.Array) -> pa.Array:
     return pa.array(result, pa.string())
 
 
-def without_repeated_lines(docs: DataFrame, break_at: str = "\n", least_words: int = LEAST_WORDS, text: str = "text",
+def without_repeated_lines(docs: DataFrame, break_at: str = "\n", least_words: int = 1, text: str = "text",
                            key: str = "doc_id") -> DataFrame:
     """``docs`` with ``text`` cut down to lines not seen earlier, and ``_removed``: start and stop of each line removed.
 
-    Pass a blank line as ``break_at`` to compare paragraphs.  Documents rank by key (numbers by value, other keys as
-    text; rows without a key come last).  Equal rows with one key count as one document and come back alike.
-    Null texts stay null.  Offsets count characters of the original text.
+    Pass a blank line as ``break_at`` to compare paragraphs.  Lines of white space always stay.  A higher ``least_words``
+    keeps shorter lines too; words are what white space separates, so a line in a script without spaces is one word.
+    Documents rank by key (numbers by value, other keys as text; rows without a key come last).  Equal rows with one key
+    count as one document and come back alike.  Null texts stay null.  Offsets count characters of the original text.
     """
     spark = docs.sparkSession
     ship_self(spark)

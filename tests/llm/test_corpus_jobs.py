@@ -191,11 +191,20 @@ def test_repeated_lines_keep_the_first(spark, nothing):
     frame = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("start", F.lit(1))
     got = {row["doc_id"]: row for row in lines.without_repeated_lines(frame).collect()}
     assert {key: row["text"] for key, row in got.items()} == {
-        1: f"head\n{long.upper()}", 2: f"short\n{other.lower()}\nshort", 10: "end", 3: None, 4: "", None: ""}
-    assert [(s["start"], s["stop"]) for s in got[2]["_removed"]] == [(0, len(long))]
+        1: f"head\n{long.upper()}", 2: f"short\n{other.lower()}\n", 10: "end", 3: None, 4: "", None: ""}
+    again = len(f"{long}\nshort\n{other}\n")
+    assert [(s["start"], s["stop"]) for s in got[2]["_removed"]] == [(0, len(long)), (again, again + len("short"))]
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_of_any_length_go(spark):
+    rows = [(1, "All rights reserved.\n版权所有，保留一切权利。\n\none"), (2, "two\n\n版权所有，保留一切权利。\nall rights  reserved.\n\nthree"), (3, "One\n \nfour")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert rows_of(lines.without_repeated_lines(frame), "doc_id", "text") == [(1, rows[0][1]), (2, "two\n\n\nthree"), (3, " \nfour")]
+    assert rows_of(lines.without_repeated_lines(frame, least_words=3), "doc_id", "text") == [
+        (1, rows[0][1]), (2, "two\n\n版权所有，保留一切权利。\n\nthree"), rows[2]]
+
+
 def test_vectors_match_plain_comparison(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 12))
