@@ -1,8 +1,8 @@
 """Extracts the main text of HTML pages by minimum-cut labelling.
 
-A page is cut into text blocks at its block-level elements.  A small classifier
-rates each block as article or boilerplate from its words, links and enclosing
-elements; the ratings become the capacities between the block and the two ends
+A page is cut into text blocks at its block-level elements.  Blocks in elements
+that mark boilerplate are dropped.  A small classifier rates each other block as
+article or boilerplate from its length, links and enclosing elements; the ratings become the capacities between the block and the two ends
 of a flow network.  Blocks next to each other and blocks of one parent element are tied
 by further edges.  The minimum cut separates the article from the rest.
 """
@@ -45,7 +45,8 @@ ASIDE_WORDS = {
 ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story", "prose"}
 
 ASIDE, ARTICLE = -40, 12
-LONG_WORDS, LINKED = 15, 0.5
+#: Rating of short and of long plain text, characters for one more, and the share and rating of linked text.
+SHORT, LONG, STEP, LINKED, LINKS = 2, 4, 20, 0.5, -8
 NEIGHBOUR, SIBLING = 2, 3
 
 
@@ -136,14 +137,18 @@ class PageBlocks(HTMLParser):
             self.blocks.append(self.current)
         self.current.parts.append(data)
         if self.links:
-            self.current.linked += len(data)
+            self.current.linked += len(data.strip())
 
 
 def rating(text: str, linked: int, cue: int) -> int:
-    """How much a block speaks for the article (above zero) or for boilerplate."""
-    words = text.count(" ") + 1
-    share = linked / max(1, len(text))
-    return cue + (4 if words >= LONG_WORDS else 0 if words >= 4 else -1) - (8 if share > LINKED and cue != ARTICLE else 0)
+    """How much a block speaks for the article (above zero) or for boilerplate.
+
+    Plain text leans to the article however short it is, so pages of dialogue, verse or lists need no article mark;
+    lengths count characters, as not every script puts spaces between words.
+    """
+    if cue != ARTICLE and linked > LINKED * len(text):
+        return cue + LINKS
+    return cue + min(LONG, SHORT + len(text) // STEP)
 
 
 def minimum_cut(ratings: list[int], ties: dict[tuple[int, int], int]) -> list[bool]:
@@ -183,7 +188,8 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
-    blocks = [(block, text) for block in page.blocks if (text := block.text)]
+    # marked boilerplate says nothing about the text beside it
+    blocks = [(block, text) for block in page.blocks if block.cue != ASIDE and (text := block.text)]
     # neighbours of one parent that lean the same way always end on one side, so they are one node
     node_of, ratings, parents = [], [], []
     for block, text in blocks:
@@ -202,6 +208,8 @@ def main_text(html: str | None) -> str:
             ties[last[parent], node] = ties.get((last[parent], node), 0) + SIBLING
         last[parent] = node
     article = minimum_cut(ratings, ties)
+    if not any(article):  # a few words between menus are still all the page has to say
+        article = [value > 0 for value in ratings]
     return "\n".join(text for (_block, text), node in zip(blocks, node_of, strict=True) if article[node])
 
 
@@ -213,8 +221,8 @@ def _extract(pages: pa.Array) -> pa.Array:
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with ``_text``, the main text of each page.
 
-    Null and empty pages and pages without an article give an empty text; broken markup is read as far as it goes.
-    Other columns and repeated rows pass through.
+    Null and empty pages and pages of nothing but links and marked boilerplate give an empty text; broken markup is
+    read as far as it goes.  Other columns and repeated rows pass through.
     """
     ship_self(pages.sparkSession)
     return pages.withColumn("_text", _extract(F.col(html).cast("string")))

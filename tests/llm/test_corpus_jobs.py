@@ -264,6 +264,20 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert rows_of(main_text.with_main_text(frame), "page_id", "_text") == in_order([(1, article), (1, article), (2, ""), (3, ""), (4, "A < B")])
 
 
+@pytest.mark.parametrize("lines", [
+    ["Who is there?", "Me.", "Come in, it is open."],
+    ["雨の夜", "「誰かいますか。」", "彼は静かに戸を開けて、暗い部屋の中をしばらく見つめていた。", "返事はなかった。"],
+    ["ฝนตกตลอดทั้งคืน"]])
+def test_main_text_without_article_marks(lines):
+    # made-up pages of short lines; only the menu and the foot are marked or linked
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    links = '<div><a href="/">Home</a> <a href="/all">All the stories</a></div>'
+    assert main_text.main_text(f"<html><body>{body}</body></html>") == "\n".join(lines)
+    assert main_text.main_text(f"<body><nav>Menu</nav>{links}<div>{body}</div>{links}<footer>Foot</footer></body>") == "\n".join(lines)
+    assert main_text.main_text(f"<body>{links}<ul>{body.replace('p>', 'li>')}</ul><footer>Foot</footer></body>") == "\n".join(lines)
+    assert main_text.main_text(f"<body><nav>Menu</nav>{links}<footer>Foot</footer></body>") == ""
+
+
 def test_minimum_cut_smooths_labels():
     assert main_text.minimum_cut([9, -1, 9, -9], {(0, 1): 2, (1, 2): 2, (2, 3): 2}) == [True, True, True, False]
     assert main_text.minimum_cut([], {}) == []
