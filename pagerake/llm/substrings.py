@@ -9,8 +9,7 @@ suffixes, built column by column for a whole collection of strings:
    byte strings inside the window, so equal windows always meet under one key,
    wherever they stand.
 2. Keys seen once hold no repeat, unless the tile repeats itself, and drop out before any text moves.
-   Equal tiles are merged and counted; a key with a single, repeated tile is settled
-   by that count.
+   Equal tiles are merged and counted, and one of them stands for all.
 3. The different tiles of a key go through ``sorted_suffixes``: one symbol of
    every tile is inserted into the collection's Burrows-Wheeler transform per
    round.  Neighbours in the finished order that share ``width`` bytes are repeats.
@@ -179,7 +178,7 @@ def _sort_tiles(width: int):
         fresh = np.ones(len(start), bool)
         fresh[1:] = (string[1:] != string[:-1]) | (start[1:] != start[:-1] + 1)
         at = np.flatnonzero(fresh)
-        last = np.append(at[1:], len(start)) - 1
+        last = np.append(at, len(start))[1:] - 1
         chosen = string[at]
         return pa.RecordBatch.from_arrays([
             pa.array(part.column("key").to_numpy()[chosen]), pa.array(part.column("digest").to_numpy()[chosen]),
@@ -228,13 +227,10 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH, anchors: tuple[int, ..
     ship_self(spark)
     anchors = anchors or (max(1, width * 8 // 25), max(1, width * 3 // 4), width)
     tiles = persist_table(spark, texts.mapInArrow(_tile_texts(anchors[0], width), _TILES), "tiles")
-    keys = (tiles.groupBy("key").agg(F.sum("copies").alias("seen"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("loops").alias("loops"))
-            .where("seen > 1 or loops").select("key", (F.col("loops") | (F.col("low") != F.col("high"))).alias("mixed")))
+    keys = (tiles.groupBy("key").agg(F.sum("copies").alias("seen"), F.max("loops").alias("loops"))
+            .where("seen > 1 or loops").select("key"))
     shared = persist_table(spark, tiles.drop("loops").join(keys, "key"), "shared-tiles")
-    settled = shared.where("not mixed").select("row_a", "row_b", "start", (F.col("start") + F.col("starts")).alias("stop"))
-
-    mixed = shared.where("mixed")
-    wanted = (mixed.groupBy("key", "digest")
+    wanted = (shared.groupBy("key", "digest")
               .agg(F.sum("copies").alias("copies"), F.min(F.struct("row_a", "row_b", "start", "starts")).alias("at"))
               .groupBy("at.row_a", "at.row_b")
               .agg(F.collect_list(F.struct("key", "digest", "copies", F.col("at.start").alias("start"), F.col("at.starts").alias("starts")))
@@ -254,9 +250,8 @@ def repeated_ranges(texts: DataFrame, width: int = WIDTH, anchors: tuple[int, ..
         names = hot.select("row_a", "row_b", "key", "digest").distinct()
         found = found.unionByName(inner.join(names, ["row_a", "row_b"])
                                   .select("key", "digest", F.col("start").alias("first"), F.col("stop").alias("last")))
-    sorted_out = mixed.join(found, ["key", "digest"]).select(
+    return shared.join(found, ["key", "digest"]).select(
         "row_a", "row_b", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
-    return settled.unionByName(sorted_out)
 
 
 def covered_bytes(ranges: list[dict], width: int) -> list[tuple[int, int]]:

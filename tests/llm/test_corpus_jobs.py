@@ -10,6 +10,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,18 @@ def test_repeated_strings_match_plain_search(docs, texts, width, most_tiles):
     assert in_order(got) == in_order(want)
 
 
+def test_whole_copies_are_found_in_sorted_suffixes(spark, monkeypatch):
+    frame = spark.createDataFrame([(1, prose(3, 60)), (2, prose(3, 60))], "doc_id bigint, text string")
+    assert substrings.with_repeats(frame).where("_repeats is not null").count() == 2
+    monkeypatch.setattr(substrings, "_sort_tiles", lambda width: lambda batches: (batch for batch in batches if False))
+    assert substrings.with_repeats(frame).where("_repeats is not null").count() == 0
+
+
+def test_tiles_without_a_repeat_give_no_ranges():
+    tiles = pa.RecordBatch.from_pydict({"key": [1, 1], "digest": [1, 2], "copies": [1, 1], "text": [b"abcdefgh", b"ijklmnop"]})
+    assert [batch.num_rows for batch in substrings._sort_tiles(4)(iter([tiles]))] == [0]
+
+
 def test_cut_texts_keep_rows_and_columns(docs, nothing):
     cut = substrings.without_repeats(docs)
     assert cut.columns == docs.columns
