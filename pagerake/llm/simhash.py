@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.common import persist_table
@@ -203,26 +203,39 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, most_bits: in
     back repeated.  Rows without a key are grouped too but never name a group; a group of
     only such rows has no ``component_id``.
     """
+    return _grouped(docs, shingle, most_bits, seed, text, key).select(F.col("id").alias(key), "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS, seed: int = SEED,
+             text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``id``, ``digest`` of the text, ``fingerprint``, ``root`` (names the group) and ``component_id`` of each document."""
     spark = docs.sparkSession
     ship_self(spark)
-    marked = persist_table(spark, docs.select(F.col(key).alias("id"), fingerprint(shingle, seed)(F.col(text).cast("string")).alias("fingerprint")),
+    marked = persist_table(spark, docs.select(F.col(key).alias("id"), _digest(text).alias("digest"), fingerprint(shingle, seed)(F.col(text).cast("string")).alias("fingerprint")),
                            "fingerprints")
     distinct = persist_table(spark, marked.groupBy("fingerprint").agg(F.min("id").alias("low")), "distinct-fingerprints")
     reach = components(fingerprint_links(distinct.select("fingerprint"), most_bits))
     rooted = distinct.join(reach.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left")
     rooted = rooted.select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    named = rooted.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return marked.join(named, "fingerprint").select("id", "digest", "fingerprint", "root", "component_id")
+
+
+def _digest(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
 
 
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """The document of each near-duplicate group with the smallest key; rows without a key stay as they are.
 
-    Rows that share a key count as one document, of which one row stays.  Columns are kept as they are.
+    Of rows that share this key within a group one stays; rows of different groups never replace each other, even if
+    they share a key.  Columns are kept as they are.
     """
-    key = options.get("key", "doc_id")
-    groups = near_duplicate_groups(docs, **options)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
-    chosen = docs.join(kept, docs[key] == kept["_kept"], "left_semi").dropDuplicates([key])
+    key, text = options.get("key", "doc_id"), options.get("text", "text")
+    kept = (_grouped(docs, **options).where(F.col("id") == F.col("component_id"))
+            .groupBy(F.col("id").alias("_kept"), "root").agg(F.min("digest").alias("_kept_digest")))
+    marked = docs.withColumn("_digest", _digest(text))
+    chosen = (marked.join(kept, (marked[key] == kept["_kept"]) & (marked["_digest"] == kept["_kept_digest"]), "left_semi")
+              .dropDuplicates([key, "_digest"]).drop("_digest"))
     return chosen.unionByName(docs.where(docs[key].isNull()))

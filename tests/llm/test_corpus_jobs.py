@@ -87,6 +87,13 @@ def test_near_duplicate_groups_match_plain_comparison(spark, docs, texts, nothin
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_shared_keys_replace_only_near_copies(spark):
+    one, two, three = prose(1, 50), prose(2, 50), prose(3, 50)
+    rows = [(3, one), (5, one), (5, two), (5, three), (5, three), (6, two)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert rows_of(simhash.one_per_group(frame), "doc_id", "text") == in_order([(3, one), (5, two), (5, three)])
+
+
 def test_bk_forest_finds_all_near_values():
     rng = random.Random(2)
     centres = [rng.getrandbits(64) for _ in range(10)]
