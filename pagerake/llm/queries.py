@@ -5,13 +5,15 @@ Each takes ``(spark, folder)``, runs one operator over a whole table and returns
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import persist_table
 from ..session import new_table_path
 from ..sources.landed import read_table
-from . import decontamination, embeddings, language, lines, main_text, mixture, quality, simhash, substrings, warc
+from . import decontamination, embeddings, language, lines, main_text, mixture, quality, simhash, substrings, token_alignment, warc
 
 
 def _sha256(value: Column) -> Column:
@@ -97,3 +99,16 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding at a cosine of 0.95 or more."""
     groups = embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
     return groups.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document.
+
+    ``vocabularies`` is the folder of the two files; the environment variable TOKENIZER_DIR names it by default.
+    """
+    vocabularies = vocabularies or os.environ["TOKENIZER_DIR"]
+    docs, _pairs = token_alignment.align(
+        read_table(spark, folder, "documents", "doc_id", "text"), os.path.join(vocabularies, "byte_bpe_50k.json"),
+        os.path.join(vocabularies, "piece_bpe_32k.model"), digest=True)
+    return docs.select("doc_id", *[F.col(f"_aligned.{name}") for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")],
+                       F.col("_aligned.groups").alias("groups_sha256"))
