@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..plans.common import persist_table
 from ..session import new_table_path
 from ..sources.landed import read_table
-from . import decontamination, embeddings, language, lines, main_text, mixture, quality, simhash, substrings, token_alignment, warc
+from . import decontamination, embeddings, hard_negatives as negatives, language, licenses, lines, main_text, mixture, quality, simhash, substrings, token_alignment, warc
 
 
 def _sha256(value: Column) -> Column:
@@ -112,3 +112,25 @@ def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None =
         os.path.join(vocabularies, "piece_bpe_32k.model"), digest=True)
     return docs.select("doc_id", *[F.col(f"_aligned.{name}") for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")],
                        F.col("_aligned.groups").alias("groups_sha256"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, against all vectors; one label in seven is moved on, as wrong labels to find."""
+    vectors = read_table(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    docs = licenses.with_licenses(read_table(spark, folder, "documents", "doc_id", "text"))
+    found = docs.select("doc_id", "_licenses.*")
+    places, named, quoted = F.col("places.word"), F.col("places.label"), F.col("blocks.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, quoted)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))).alias("score"), "blocks")
