@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.common import persist_table
 from ..session import ship_self
 from .texts import SpanHash, mix, runs, slices
 
@@ -96,18 +97,26 @@ class Leader:
 
 
 def _learn(state, bits: int):
-    """One round over the texts of one part, starting from the shared state."""
-    def run(part: pa.Table) -> pa.Table:
-        part = part.sort_by("place")
-        sums, squares = state.value
-        leader = Leader(sums.copy(), squares.copy())
-        labels, row = part.column("label").to_numpy(), 0
-        for numbers, first in features(part.column("text").combine_chunks(), bits):
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                leader.learn(numbers[a:b], labels[row])
-                row += 1
-        at = np.flatnonzero(leader.squares)
-        return pa.table({"number": at, "sums": leader.sums[at], "squares": leader.squares[at]})
+    """One round: every part learns from the shared state, text by text, and holds one batch at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, leader = None, None
+
+        def learnt() -> pa.RecordBatch:
+            at = np.flatnonzero(leader.squares)
+            return pa.RecordBatch.from_arrays([pa.array(at), pa.array(leader.sums[at]), pa.array(leader.squares[at])], ["number", "sums", "squares"])
+
+        for batch in batches:
+            parts, labels, row = batch.column("part").to_numpy(), batch.column("label").to_numpy(), 0
+            for numbers, first in features(batch.column("text"), bits):
+                for a, b in zip(first[:-1], first[1:], strict=True):
+                    if parts[row] != part:
+                        if leader is not None:
+                            yield learnt()
+                        part, leader = parts[row], Leader(*(values.copy() for values in state.value))
+                    leader.learn(numbers[a:b], labels[row])
+                    row += 1
+        if leader is not None:
+            yield learnt()
     return run
 
 
@@ -125,11 +134,12 @@ def fit(examples: DataFrame, bits: int = BITS, rounds: int = ROUNDS, most: int =
     share = min(1.0, most / max(1, known.count()))
     sample = (known.where(place < int(share * 1_000_000))
               .select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(key, text).alias("place"))
-              .withColumn("part", F.pmod("place", F.lit(PARTS))).groupBy("part"))
+              .withColumn("part", F.pmod("place", F.lit(PARTS))))
+    sample = persist_table(spark, sample, "examples").repartition(PARTS, "part").sortWithinPartitions("part", "place")
     sums, squares = np.zeros(1 << bits), np.zeros(1 << bits)
     for _round in range(rounds):
         state = spark.sparkContext.broadcast((sums, squares))
-        learnt = (sample.applyInArrow(_learn(state, bits), "number bigint, sums double, squares double")
+        learnt = (sample.mapInArrow(_learn(state, bits), "number bigint, sums double, squares double")
                   .groupBy("number").agg(F.sum("sums").alias("sums"), F.sum("squares").alias("squares"), F.count("*").alias("parts")).toPandas())
         at = learnt["number"].to_numpy(np.int64)
         # a weight no text of a part touched keeps its old state there
