@@ -7,10 +7,13 @@ and read with ``variant_get``; nothing here runs Python per row.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..spec import parse_json_path
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -103,7 +106,45 @@ def number_or_numeric_text(v: Column) -> Column:
     )
 
 
-def token(value: Column | str, key: Column | str) -> Column:
-    """The continue token: text at ``key``; ``'null'`` when absent, null or unreadable."""
-    key_col = F.lit(key) if isinstance(key, str) else key
-    return F.coalesce(F.call_function("get_json_object", col_of(value), key_col), F.lit("null"))
+def _reaches_from_end(key: str) -> bool:
+    """Paths that ``get_json_object`` cannot read: a length, or an item counted from the end."""
+    steps, length = parse_json_path(key)
+    return length or any(isinstance(step, int) and step < 0 for step in steps)
+
+
+def _node_at(v: Column, steps: list) -> Column:
+    """The variant at the steps of a path; items may be counted from the end (-1 is the last)."""
+    for step in steps:
+        if isinstance(step, int):
+            items = F.try_variant_get(v, "$", "array<variant>")
+            v = F.get(items, F.lit(step) if step >= 0 else F.size(items) + step)
+        else:
+            v = F.try_variant_get(v, "$['" + step.replace("'", "\\'") + "']", "variant")
+    return v
+
+
+def _token_from_end(value: Column, key: str) -> Column:
+    steps, length = parse_json_path(key)
+    node = _node_at(parsed(value), steps)
+    text = F.try_variant_get(node, "$", "string")
+    if not length:
+        return F.coalesce(text, F.to_json(node))
+    return F.when(kind_of(node) == "string", F.char_length(text)).otherwise(F.coalesce(
+        F.size(F.try_variant_get(node, "$", "array<variant>")), F.size(F.try_variant_get(node, "$", "map<string,variant>")))).cast("string")
+
+
+def token(value: Column | str, key: Column | str, known_keys: Iterable[str] = ()) -> Column:
+    """The continue token: text at ``key``; ``'null'`` when absent, null or unreadable.
+
+    A literal ``key`` may also count items from the end (``$[-1].id``) or ask for a length (``$.items.length()``).
+    If the key is a column, ``known_keys`` lists its values, so that such keys are read too.
+    """
+    body = col_of(value)
+    if isinstance(key, str):
+        found = _token_from_end(body, key) if _reaches_from_end(key) else F.call_function("get_json_object", body, F.lit(key))
+        return F.coalesce(found, F.lit("null"))
+    found = F.call_function("get_json_object", body, key)
+    for one in sorted(set(known_keys)):
+        if _reaches_from_end(one):
+            found = F.when(key == one, _token_from_end(body, one)).otherwise(found)
+    return F.coalesce(found, F.lit("null"))

@@ -103,6 +103,36 @@ def record_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return persist_table(spark, latest, "records_latest")
 
 
+def status_by_day(records: DataFrame, api: str = "spec_id", key: str = "record_id", at: str = "updated_at", status: str = "status",
+                  rank: Column | None = None) -> DataFrame:
+    """How many records of each API stood in each status at the end of every day (UTC).
+
+    Only days on which a record changed its status count: one more in the new status, one less in the old.  A running sum
+    per API and status then gives every day's number, so the work follows the changes, not records times days.
+    """
+    day, order = F.to_date(at), rank if rank is not None else F.col(at)
+    ends = records.groupBy(api, key, day.alias("day")).agg(F.max_by(F.struct(F.col(status).alias("status")), order).alias("state"))
+    history = Window.partitionBy(api, key).orderBy("day")
+    moved = ends.withColumn("before", F.lag("state").over(history)).where("before IS NULL OR NOT (before.status <=> state.status)")
+    steps = F.array(F.struct(F.col("state.status").alias("status"), F.lit(1).alias("step")),
+                    F.when(F.col("before").isNotNull(), F.struct(F.col("before.status").alias("status"), F.lit(-1).alias("step"))))
+    changes = moved.select(api, "day", F.explode(F.filter(steps, lambda x: x.isNotNull())).alias("x")).groupBy(
+        api, "day", F.col("x.status").alias("status")).agg(F.sum("x.step").alias("step"))
+    over = Window.partitionBy(api, "status").orderBy("day")
+    levels = changes.withColumn("n_records", F.sum("step").over(over.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "until", F.lead("day").over(over))
+    last = ends.groupBy(F.col(api).alias("_api")).agg(F.max("day").alias("last_day"))  # one row per API
+    held = levels.where("n_records > 0").join(F.broadcast(last), F.col(api).eqNullSafe(F.col("_api")))
+    days = F.sequence("day", F.coalesce(F.date_sub("until", 1), "last_day"))
+    return held.select(api, F.explode(days).alias("day"), "status", "n_records")
+
+
+def record_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of every API by status at the end of each day, to follow backlogs over time."""
+    known = typed_records(spark, folder).where("record_id IS NOT NULL AND updated_at IS NOT NULL")
+    return status_by_day(known, rank=latest_rank())
+
+
 def cross_page_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records seen on more than one chain page, with how many repeat on the adjacent page."""
     places = typed_records(spark, folder).where(F.col("record_id").isNotNull()).select(

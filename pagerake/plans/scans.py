@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..fetch import PAGE_COLUMNS, range_mode
-from ..functions.json import parsed
+from ..functions.json import parsed, token
 from ..functions.records import parse_records
 from ..operators.fetch_pages import fetch_pages
 from ..session import new_table_path, register
@@ -201,11 +201,10 @@ def landed_then_parsed(requests_df: DataFrame, options: Mapping[str, str], path:
     return parse_records(pages, path, schema)
 
 
-def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str], first_run_pages: int
-                   ) -> DataFrame:
+def scan_in_two_runs(spark: SparkSession, base_url: str, options: Mapping[str, str], first_run_pages: int) -> DataFrame:
     """Scan in two runs.  The first run lands ``first_run_pages`` pages with metadata; the second reads the
     landed table, takes its last page, derives the next paging value and appends the rest.  Landed pages
-    are never fetched again.  Returns page_index, records on the page and the run that landed it."""
+    are never fetched again.  Returns the landed table; ``run_no`` tells which run landed a page."""
     spec = load_spec(dict(options), base_url)
     path = new_table_path(spark, "resumable_landed")
     run1 = scan(spark, base_url, {**dict(options), "includeMetadata": "true", "numValues": str(min(first_run_pages, spec.num_values))})
@@ -227,11 +226,27 @@ def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str
         run2 = scan(spark, base_url, {**resumed, "includeMetadata": "true"})
         run2.withColumn("page_index", F.col("page_index") + offset).withColumn("run_no", F.lit(2)).select(
             *landed.columns).write.mode("append").parquet(path)
-    table = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def resumable_scan(spark: SparkSession, base_url: str, options: Mapping[str, str], first_run_pages: int) -> DataFrame:
+    """Page index, records on the page and the run that landed it, for a scan that stops and goes on."""
+    table = scan_in_two_runs(spark, base_url, options, first_run_pages)
     return table.select("page_index", records_on_page(F.col("value"), "$.data").alias("n"),
                         F.col("run_no").cast("int").alias("run_no"))
 
 
+def resumed_list_pages(spark: SparkSession, base_url: str, options: Mapping[str, str], key: str, first_run_pages: int) -> DataFrame:
+    """Pages of an API that answers with bare lists, scanned in two runs.
+
+    Nothing in the bodies tells how to go on but the last item's ``key``; the second run reads it off the landed pages.
+    """
+    table = scan_in_two_runs(spark, base_url, options, first_run_pages)
+    return table.select("page_index", F.col("request_value").try_cast("bigint").alias("from_key"),
+                        token("value", "$.length()").try_cast("bigint").alias("n_items"),
+                        token("value", f"$[-1].{key}").try_cast("bigint").alias("last_key"), F.col("run_no").cast("int").alias("run_no"))
+
+
 def routes_status_revenue(spark: SparkSession, routes: Mapping[str, tuple[str, Mapping[str, str]]]) -> DataFrame:
     """The orders aggregate for each of several routes of the same API, with a ``route`` column."""
     frames = [orders_status_revenue_scan(spark, base, opts).select(F.lit(route).alias("route"), "*")
