@@ -11,6 +11,9 @@ Recognised request columns override the spec for that row: ``base_url``,
 ``params``, ``headers``, ``data`` and ``cookies`` (map entries override the
 spec's entries key by key, header names without case), and ``spec_json``
 (a whole spec document for that row; reader options still win over it).
+A chain goes on where an earlier run stopped if its row has ``resume_value``
+(the paging value to send first) and ``resume_index`` (that page's index);
+``max_pages`` ends it after so many more pages.
 
 The same loop is available in SQL as the ``fetch_chain`` table function::
 
@@ -40,13 +43,14 @@ from ..fetch import (
     merge_headers,
     open_session,
     page_row,
+    place_value,
     run_chain,
 )
 from ..session import ship_self
 from ..spec import Spec, SpecError, build_spec, canonical_options, load_spec, merge_fields, parse_spec_document
 
 REQUEST_COLUMNS = ("base_url", "endpoint", "method", "request_method", "requestMethod", "params", "headers",
-                   "data", "cookies", "spec_json")
+                   "data", "cookies", "spec_json", "resume_value", "resume_index", "max_pages")
 _FLUSH_ROWS = 256
 _FLUSH_BYTES = 8 << 20
 
@@ -143,7 +147,11 @@ def fetch_pages(requests_df: DataFrame, spec: Spec | Mapping[str, Any] | None =
                     if session_key not in sessions:
                         sessions[session_key] = open_session(spec_row)
                     pacer = pacers.setdefault(spec_row.wait_ms, Pacer(spec_row.wait_ms))
-                    for page in run_chain(sessions[session_key], spec_row, row_request(spec_row, row), pacer):
+                    request = row_request(spec_row, row)
+                    if row.get("resume_value") is not None:
+                        request = place_value(spec_row, request, row["resume_value"])
+                    for page in run_chain(sessions[session_key], spec_row, request, pacer, start_index=row.get("resume_index") or 0,
+                                          max_pages=row.get("max_pages")):
                         record = {k: row[k] for k in names}
                         record.update(page)
                         out.append(record)

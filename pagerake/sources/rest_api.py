@@ -204,7 +204,8 @@ class PageRangeStreamReader(DataSourceStreamReader):
     def __init__(self, spec: Spec):
         self.spec = spec
         self.first = int(str(spec.first_value()).strip())
-        self._latest = 0
+        self._read = 0  # pages that earlier batches have read
+        self._latest = 0  # the highest page count seen, also in the offsets of earlier runs
 
     def initialOffset(self) -> dict:
         return {"pages": 0}
@@ -224,6 +225,9 @@ class PageRangeStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         lo, hi = int(start["pages"]), int(end["pages"])
+        # after a restart the server may first report fewer pages than were read; those stay read
+        self._read = lo = max(self._read, lo)
+        self._latest = max(self._latest, lo)
         if hi <= lo:
             return []
         return [
@@ -254,10 +258,11 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
 
     A trigger reads to the end of the chain, so an ``availableNow`` run is complete; with
     ``maxPagesPerTrigger`` it reads that many pages and the next trigger goes on.  The chain ends
-    after ``numValues`` pages, and at a paging value already sent in the same trigger.
+    at a paging value already sent in the same trigger.  It pauses after ``numValues`` pages in all;
+    a restart with a higher number reads on.
 
-    Offset: ``{"page_index", "value", "done", "digest"}``.  While the chain goes on,
-    ``value`` is the next paging value to send.  Once the last page
+    Offset: ``{"page_index", "value", "done", "digest", "failures"}``.  While the chain goes on,
+    ``value`` is the next paging value to send; ``failures`` counts triggers that ended in an error row.  Once the last page
     was read (``done``), ``value`` is that page's paging value and the page
     is re-polled each trigger; it is emitted again only if its digest changed.
     """
@@ -269,7 +274,7 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
         return PAGE_SCHEMA
 
     def initialOffset(self) -> dict:
-        return {"page_index": 0, "value": self.spec.first_value(), "done": False, "digest": None}
+        return {"page_index": 0, "value": self.spec.first_value(), "done": False, "digest": None, "failures": 0}
 
     def _request_for(self, value):
         request = Request.first(self.spec)
@@ -293,15 +298,16 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
         try:
             request = self._request_for(value)
             budget = max_pages if max_pages is not None else spec.num_values
+            failures = int(start.get("failures", 0))
             sent = {value}
             first_poll_of_done = bool(start.get("done"))
-            while budget > 0:
+            while budget > 0 and (index < spec.num_values or first_poll_of_done):
                 result = fetch_page(session, spec, request, pacer)
                 if result.error is not None:
                     if spec.on_error == "fail":
                         raise FetchError(f"page {index} failed after {result.attempts} attempt(s): {result.error}")
                     rows.append((None, index, value, result.status, result.attempts, result.error))
-                    return rows, {"page_index": index, "value": value, "done": False, "digest": None}
+                    return rows, {"page_index": index, "value": value, "done": False, "digest": None, "failures": failures + 1}
                 digest = _digest(result.body)
                 if first_poll_of_done and digest == start.get("digest"):
                     return rows, dict(start)
@@ -310,12 +316,12 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
                 budget -= 1
                 token = token_of(parse_body(result.body), spec.token_key) if spec.paginated else "null"
                 nxt = next_value(spec, value, token) if spec.paginated and continues(token, spec.op, spec.operand) else None
-                if nxt is None or nxt in sent or index + 1 >= spec.num_values:
-                    return rows, {"page_index": index, "value": value, "done": True, "digest": digest}
+                if nxt is None or nxt in sent:
+                    return rows, {"page_index": index, "value": value, "done": True, "digest": digest, "failures": failures}
                 index, value = index + 1, nxt
                 sent.add(nxt)
                 request = place_value(spec, request, nxt)
-            return rows, {"page_index": index, "value": value, "done": False, "digest": None}
+            return rows, {"page_index": index, "value": value, "done": False, "digest": None, "failures": failures} if rows else dict(start)
         finally:
             session.close()
 
@@ -325,7 +331,8 @@ class CursorStreamReader(SimpleDataSourceStreamReader):
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
         """Replay of a planned batch after a restart: fetch again from ``start`` up to ``end``."""
-        pages = int(end["page_index"]) - int(start["page_index"]) + bool(end.get("done"))
+        failed = int(end.get("failures", 0)) > int(start.get("failures", 0))
+        pages = int(end["page_index"]) - int(start["page_index"]) + (bool(end.get("done")) or failed)
         rows, _ = self._poll(start, pages) if pages else ([], end)
         return iter(rows)
 

@@ -7,6 +7,10 @@ Routes (all invented for the tests):
   /gone?page=N         like /items, but page 3 answers 404
   /loop?c=X            a server that keeps answering next = "x" (a loop)
   /links/1             next links as paths; page 2 links to another origin
+  /search?from=A&to=B&page=P   KEYS in a range, 5 per page; pages after the fourth answer 400; with "same", 30 times one key
+  /parents?page=N      parents 1 to 4, two per page, the second one twice
+  /parents/N/children?c=X      N - 1 children of parent N, two per page
+  /changes?since=T     records of the JSON file given as transport argument with "at" >= T
 """
 
 from __future__ import annotations
@@ -21,9 +25,14 @@ from requests.structures import CaseInsensitiveDict
 from urllib3 import HTTPResponse
 
 
+#: Uneven keys: one dense run, a few far away, one below zero.
+KEYS = [-7, *range(100, 160), 5_000, 10**12, 10**12 + 1]
+
+
 class FakeApi(BaseAdapter):
-    def __init__(self, *_args):
+    def __init__(self, *args):
         super().__init__()
+        self.args = args
         self.calls: list[str] = []
         self.failures: dict = {}
 
@@ -67,4 +76,23 @@ class FakeApi(BaseAdapter):
             n = int(path.rsplit("/", 1)[1])
             nxt = {1: "/links/2", 2: "http://elsewhere.example/links/3"}.get(n)
             return self._reply(request, 200, {"data": [n], "next": nxt})
+        if path == "/search":
+            page = int(query["page"])
+            if page > 4:
+                return self._reply(request, 400, {"error": "result window exceeded"})
+            low, high = int(query.get("from", KEYS[0])), int(query.get("to", KEYS[-1]))
+            found = [key for key in ([5] * 30 if "same" in query else KEYS) if low <= key <= high]
+            return self._reply(request, 200, {"data": [{"id": key} for key in found[page * 5 - 5:page * 5]], "total": len(found),
+                                              "first_key": found[0] if found else None, "last_key": found[-1] if found else None})
+        if path == "/parents":
+            page = int(query["page"])
+            return self._reply(request, 200, {"data": [{"id": n} for n in {1: [1, 2], 2: [2, 3, 4]}[page]], "more": page < 2})
+        if path.startswith("/parents/"):
+            parent, start = int(path.split("/")[2]), int(query.get("c") or 0)
+            children = [{"child": parent * 10 + n} for n in range(1, parent)]
+            return self._reply(request, 200, {"data": children[start:start + 2], "next": str(start + 2) if start + 2 < len(children) else None})
+        if path == "/changes":
+            with open(self.args[0], encoding="utf-8") as handle:
+                found = [record for record in json.load(handle) if record["at"] >= query.get("since", "")]
+            return self._reply(request, 200, {"data": found})
         return self._reply(request, 404, {"error": "no route"})
