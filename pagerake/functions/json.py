@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..spec import parse_json_path
 
@@ -148,3 +149,28 @@ def token(value: Column | str, key: Column | str, known_keys: Iterable[str] = ()
         if _reaches_from_end(one):
             found = F.when(key == one, _token_from_end(body, one)).otherwise(found)
     return F.coalesce(found, F.lit("null"))
+
+
+def tokens_at(value: Column | str, keys: Iterable[str]) -> Column:
+    """The tokens at several paths as a map from path to text, read in one pass over the body where the paths allow it."""
+    keys, fields = sorted(set(keys)), {}
+    for key in keys:
+        steps, length = parse_json_path(key)
+        if not length and steps and all(isinstance(step, str) for step in steps):
+            node = fields
+            for step in steps[:-1]:
+                node = node.setdefault(step, {}) if node is not None else None
+            if node is not None and steps[-1] not in node:
+                node[steps[-1]] = None
+
+    def schema(node: dict) -> StructType:
+        return StructType([StructField(name, StringType() if below is None else schema(below)) for name, below in node.items()])
+
+    body, found = F.from_json(col_of(value), schema(fields)) if fields else None, []
+    for key in keys:
+        node, at, (steps, _length) = fields, body, parse_json_path(key)
+        for step in steps:
+            node = node.get(step, ()) if isinstance(node, dict) else ()
+            at = at.getField(step) if node != () else at
+        found += [F.lit(key), F.coalesce(at, F.lit("null")) if node is None else token(value, key)]
+    return F.create_map(*found) if found else F.create_map().cast("map<string,string>")
