@@ -1,8 +1,8 @@
 """Extracts the main text of HTML pages by minimum-cut labelling.
 
-A page is cut into text blocks at its block-level elements.  Blocks in elements
-that mark boilerplate are dropped.  A small classifier rates each other block as
-article or boilerplate from its length, links and enclosing elements; the ratings become the capacities between the block and the two ends
+A page is cut into text blocks at its block-level elements.  A small classifier rates
+every visible block as article or boilerplate from its enclosing elements, length,
+links and wording; the ratings become the capacities between the block and the two ends
 of a flow network.  Blocks next to each other and blocks of one parent element are tied
 by further edges.  The minimum cut separates the article from the rest.
 """
@@ -10,7 +10,6 @@ by further edges.  The minimum cut separates the article from the rest.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -36,17 +35,28 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
 ASIDE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo", "promotion",
-    "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "topbar", "masthead",
-    "header", "footer", "sidebar", "aside", "widget", "rail", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal",
-    "overlay", "newsletter", "subscribe", "subscription", "signup", "login", "search", "share", "sharing", "social", "related", "recommended",
-    "recommendations", "trending", "popular", "comment", "comments", "commentlist", "disqus", "reply", "replies", "respond", "discussion",
-    "copyright", "legal", "disclaimer", "complementary", "contentinfo", "form", "hidden"}
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "nav", "navbar", "navigation", "menu",
+    "breadcrumb", "breadcrumbs", "pagination", "pager", "footer", "sidebar", "cookie", "cookies", "consent", "gdpr", "popup", "modal",
+    "newsletter", "subscribe", "subscription", "signup", "login", "share", "sharing", "social", "related", "recommended",
+    "recommendations", "comment", "comments", "commentlist", "disqus", "replies", "complementary", "contentinfo"}
+#: Words that also name parts of an article; they count only outside of one.
+DOUBTFUL_WORDS = {
+    "banner", "promo", "promotion", "toolbar", "topbar", "masthead", "header", "aside", "widget", "rail", "notice", "alert", "overlay", "search",
+    "trending", "popular", "reply", "respond", "discussion", "copyright", "legal", "disclaimer", "form"}
 ARTICLE_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story", "prose"}
-
-ASIDE, ARTICLE = -40, 12
+#: Wording of notices, offers and reader comments.
+TELLING = re.compile(
+    r"\b(?:cookies?|consent|accept|privacy policy|newsletter|subscribe|sign up|log in|advertisement|sponsored|copyright|all rights reserved"
+    r"|share this|follow us|related (?:articles|posts|stories)|leave a (?:comment|reply)|(?:great|nice|good) (?:article|post|read)"
+    r"|thanks? (?:you )?for (?:sharing|posting|writing|this)|datenschutz|alle rechte vorbehalten|tous droits réservés"
+    r"|todos los derechos reservados)\b|©|\b(?:says|wrote|schrieb|dice|dit)\s*:", re.IGNORECASE)
+
+#: What the nearest telling element adds to the rating of its text.
+ASIDE, DOUBTFUL, STORY, ARTICLE = -30, -15, 8, 20
 #: Rating of short and of long plain text, characters for one more, and the share and rating of linked text.
-SHORT, LONG, STEP, LINKED, LINKS = 2, 4, 20, 0.5, -8
+SHORT, LONG, STEP, LINKED, LINKS = 7, 9, 20, 0.5, -6
+#: Rating of each telling phrase, up to two of them, in texts of no more than so many characters.
+PHRASE, BRIEF = -13, 400
 NEIGHBOUR, SIBLING = 2, 3
 
 
@@ -73,16 +83,24 @@ class Block:
 def _cue(tag: str, attributes: list[tuple[str, str | None]], around: int) -> int:
     """Rating an element gives its text; boilerplate inside an article stays boilerplate."""
     named = dict(attributes)
-    if around == ASIDE or tag in ASIDE_TAGS or "hidden" in named or named.get("aria-hidden") == "true":
+    if around == ASIDE or tag in ASIDE_TAGS:
         return ASIDE
     words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(named.get(name) or "" for name in ("class", "id", "role"))).lower()))
-    if tag in ARTICLE_TAGS:
-        return ASIDE if words & {"comment", "comments", "reply", "related", "sponsored"} else ARTICLE
-    if tag == "header":
-        return around if around == ARTICLE else ASIDE  # an article's own header holds its title
-    if tag not in ("html", "body") and words & ASIDE_WORDS and not (words & ARTICLE_WORDS and not words & {"comment", "comments", "related", "ad", "ads", "sidebar", "footer", "header", "nav", "menu"}):
+    inside = around in (STORY, ARTICLE)
+    if tag not in ("html", "body") and words & ASIDE_WORDS:
         return ASIDE
-    return ARTICLE if words & ARTICLE_WORDS else around
+    if tag in ARTICLE_TAGS:
+        return ARTICLE
+    if words & ARTICLE_WORDS:
+        return max(around, STORY)
+    if tag == "header" or (tag not in ("html", "body") and words & DOUBTFUL_WORDS):
+        return around if inside else ASIDE if tag == "header" else DOUBTFUL  # an article's own header holds its title
+    return around
+
+
+def _unseen(attributes: list[tuple[str, str | None]]) -> bool:
+    named = dict(attributes)
+    return "hidden" in named or named.get("aria-hidden") == "true" or "hidden" in (named.get("class") or "").lower().split()
 
 
 class PageBlocks(HTMLParser):
@@ -109,7 +127,7 @@ class PageBlocks(HTMLParser):
         self.links += tag == "a"
         around = self.open[-1]
         self.count += 1
-        self.open.append(Element(tag, self.count, _cue(tag, attrs, around.cue), around.hidden or tag in HIDDEN))
+        self.open.append(Element(tag, self.count, _cue(tag, attrs, around.cue), around.hidden or tag in HIDDEN or _unseen(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -148,39 +166,68 @@ def rating(text: str, linked: int, cue: int) -> int:
     """
     if cue != ARTICLE and linked > LINKED * len(text):
         return cue + LINKS
-    return cue + min(LONG, SHORT + len(text) // STEP)
+    phrases = len({found.lower() for found in TELLING.findall(text)}) if len(text) <= BRIEF else 0
+    return cue + min(LONG, SHORT + len(text) // STEP) + PHRASE * min(phrases, 2)
 
 
 def minimum_cut(ratings: list[int], ties: dict[tuple[int, int], int]) -> list[bool]:
     """Labels that cost least: a node against its rating pays it, a tie between different labels pays its weight.
 
-    Shortest augmenting paths from the article end to the boilerplate end; what the article end still reaches is the article.
+    Flow runs from the article end to the boilerplate end, along all shortest ways at once in every round; what the
+    article end still reaches when no way is left is the article.
     """
     source, sink = len(ratings), len(ratings) + 1
-    room: list[dict[int, int]] = [{} for _ in range(len(ratings) + 2)]
+    ends: list[list[int]] = [[] for _ in range(len(ratings) + 2)]
+    to: list[int] = []
+    room: list[int] = []
+
+    def connect(a: int, b: int, there: int, back: int) -> None:
+        ends[a].append(len(to))
+        ends[b].append(len(to) + 1)
+        to.extend((b, a))
+        room.extend((there, back))
+
     for node, value in enumerate(ratings):
-        a, b = (source, node) if value > 0 else (node, sink)
-        room[a][b], room[b][a] = abs(value), 0
+        if value:
+            connect(*((source, node) if value > 0 else (node, sink)), abs(value), 0)
     for (a, b), weight in ties.items():
-        room[a][b] = room[b][a] = weight
+        connect(a, b, weight, weight)
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            node = queue.popleft()
-            for other, free in room[node].items():
-                if free > 0 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        if sink not in came:
-            return [node in came for node in range(len(ratings))]
-        path, node = [], sink
-        while node != source:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        depth = [-1] * len(ends)
+        depth[source], layer = 0, [source]
+        while layer and depth[sink] < 0:
+            reached = []
+            for node in layer:
+                for edge in ends[node]:
+                    if room[edge] and depth[to[edge]] < 0:
+                        depth[to[edge]] = depth[node] + 1
+                        reached.append(to[edge])
+            layer = reached
+        if depth[sink] < 0:
+            return [depth[node] >= 0 for node in range(len(ratings))]
+        tried, way, node = [0] * len(ends), [], source
+        while True:
+            if node == sink:
+                flow = min(room[edge] for edge in way)
+                for edge in way:
+                    room[edge] -= flow
+                    room[edge ^ 1] += flow
+                full = next(at for at, edge in enumerate(way) if not room[edge])
+                node = to[way[full] ^ 1]
+                del way[full:]
+            while tried[node] < len(ends[node]):
+                edge = ends[node][tried[node]]
+                if room[edge] and depth[to[edge]] == depth[node] + 1:
+                    break
+                tried[node] += 1
+            else:
+                if node == source:
+                    break
+                node = to[way.pop() ^ 1]
+                tried[node] += 1
+                continue
+            way.append(edge)
+            node = to[edge]
 
 
 def main_text(html: str | None) -> str:
@@ -188,29 +235,20 @@ def main_text(html: str | None) -> str:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
-    # marked boilerplate says nothing about the text beside it
-    blocks = [(block, text) for block in page.blocks if block.cue != ASIDE and (text := block.text)]
-    # neighbours of one parent that lean the same way always end on one side, so they are one node
-    node_of, ratings, parents = [], [], []
-    for block, text in blocks:
-        value = rating(text, block.linked, block.cue)
-        if not parents or parents[-1] != block.parent or (value > 0) != (ratings[-1] > 0):
-            parents.append(block.parent)
-            ratings.append(0)
-        ratings[-1] += value
-        node_of.append(len(ratings) - 1)
+    blocks = [(block, text) for block in page.blocks if (text := block.text)]
+    ratings = [rating(text, block.linked, block.cue) for block, text in blocks]
     ties: dict[tuple[int, int], int] = {}
     last: dict[int, int] = {}
-    for node, parent in enumerate(parents):
+    for node, (block, _text) in enumerate(blocks):
         if node:
             ties[node - 1, node] = NEIGHBOUR
-        if parent in last:
-            ties[last[parent], node] = ties.get((last[parent], node), 0) + SIBLING
-        last[parent] = node
+        if block.parent in last:
+            ties[last[block.parent], node] = ties.get((last[block.parent], node), 0) + SIBLING
+        last[block.parent] = node
     article = minimum_cut(ratings, ties)
     if not any(article):  # a few words between menus are still all the page has to say
         article = [value > 0 for value in ratings]
-    return "\n".join(text for (_block, text), node in zip(blocks, node_of, strict=True) if article[node])
+    return "\n".join(text for (_block, text), kept in zip(blocks, article, strict=True) if kept)
 
 
 @F.arrow_udf(StringType())
