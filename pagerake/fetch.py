@@ -185,11 +185,8 @@ class Request:
 
 
 def join_url(base: str, endpoint: str | None) -> str:
-    """Base URL and endpoint joined with exactly one slash."""
-    endpoint = (endpoint or "").strip()
-    if not endpoint:
-        return base.rstrip("/")
-    return base.rstrip("/") + "/" + endpoint.lstrip("/")
+    """Base URL and endpoint joined with exactly one slash, also when the endpoint is empty."""
+    return base.rstrip("/") + "/" + (endpoint or "").strip().lstrip("/")
 
 
 def _origin(url: str) -> tuple[str, str]:
@@ -429,6 +426,9 @@ def send_once(session, spec: Spec, request: Request) -> Attempt:
         return Attempt(None, None, "timeout", True)
     except requests.exceptions.ConnectionError:
         return Attempt(None, None, "connection error", True)
+    except (requests.exceptions.RequestException, ValueError) as exc:
+        # an address or header that cannot be sent; the exception's own text may hold it
+        return Attempt(None, None, f"request cannot be sent ({type(exc).__name__})", False)
     status = response.status_code
     try:
         raw = response.content if spec.auto_decompress else response.raw.read(decode_content=False)

@@ -37,6 +37,7 @@ from pyspark.sql.types import StructType
 from ..fetch import (
     PAGE_COLUMNS,
     PAGE_SCHEMA,
+    FetchError,
     Pacer,
     Request,
     connection_key,
@@ -149,7 +150,13 @@ def fetch_pages(requests_df: DataFrame, spec: Spec | Mapping[str, Any] | None =
                     pacer = pacers.setdefault(spec_row.wait_ms, Pacer(spec_row.wait_ms))
                     request = row_request(spec_row, row)
                     if row.get("resume_value") is not None:
-                        request = place_value(spec_row, request, row["resume_value"])
+                        try:
+                            request = place_value(spec_row, request, row["resume_value"])
+                        except FetchError as exc:
+                            if not keep_errors:
+                                raise
+                            out.append({**{k: row[k] for k in names}, **page_row(None, row.get("resume_index") or 0, row["resume_value"], None, 0, str(exc))})
+                            continue
                     for page in run_chain(sessions[session_key], spec_row, request, pacer, start_index=row.get("resume_index") or 0,
                                           max_pages=row.get("max_pages")):
                         record = {k: row[k] for k in names}

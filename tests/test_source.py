@@ -77,6 +77,20 @@ def test_fetch_pages_rejects_clashing_columns(api):
         fetch_pages(requests_df, {**CURSOR, "path": BASE})
 
 
+def test_requests_that_cannot_be_sent_become_rows(api):
+    # made-up requests: a header with a line end, base URLs without scheme or host, a resumed link to another origin
+    rows = [(1, BASE, {"X-Bad": "a\nb"}, None), (2, "api.test", None, None), (3, "http://", None, None), (4, BASE, None, None), (5, BASE, None, "http://elsewhere.example/x")]
+    requests_df = api.createDataFrame(rows, "id bigint, base_url string, headers map<string,string>, resume_value string")
+    links = {**CURSOR, "endpoint": "links/2", "paginatorAttr": json.dumps({"type": "value", "reqLocation": "endpoint"}), "onError": "keep"}
+    landed = fetch_pages(requests_df, {**links, "path": BASE}, partitions=2).collect()
+    first = {row["id"]: row for row in landed if row["page_index"] == 0}
+    assert {key for key, row in first.items() if row["error"]} == {1, 2, 3, 5}
+    assert first[4]["status"] == 200
+    assert "a\nb" not in "".join(row["error"] or "" for row in landed)
+    with pytest.raises(Exception, match="cannot be sent"):
+        fetch_pages(requests_df.where("id = 1"), {**links, "path": BASE, "onError": "fail"}, partitions=1).collect()
+
+
 def test_parse_records_keeps_other_fields_when_one_is_bad(spark):
     # made-up page bodies: a wrong type, a missing field, a non-object element and a non-JSON body
     bodies = ['{"data": [{"id": 1, "n": "x", "s": "a"}, {"id": "two", "s": "b"}, {"id": 3, "n": 4}]}',
@@ -116,6 +130,30 @@ def test_cursor_stream_restarts_without_repeating_pages(api, tmp_path):
     assert sorted((r["page_index"], r["request_value"]) for r in landed.collect()) == [(0, ""), (1, "a"), (2, "b")]
 
 
+def test_cursor_stream_reads_on_when_its_page_number_rises(api, tmp_path):
+    from pagerake.streaming import jobs
+
+    target, checkpoint = str(tmp_path / "landed"), str(tmp_path / "checkpoint")
+    counts = []
+    for most in ("1", "2", "9"):
+        query = jobs.start_api_stream(api, BASE, {**CURSOR, "includeMetadata": "true", "numValues": most}, target, checkpoint)
+        query.processAllAvailable()
+        query.stop()
+        counts.append(sorted(row["page_index"] for row in jobs.read_landed_batches(api, target).collect()))
+    assert counts == [[0], [0, 1], [0, 1, 2]]
+
+
+def test_page_ranges_never_read_a_page_twice_after_a_smaller_count():
+    from pagerake.sources.rest_api import PageRangeStreamReader
+
+    reader = PageRangeStreamReader(load_spec({**ITEMS, "totalPages": "3"}, BASE))
+    assert reader.latestOffset() == {"pages": 3}
+    assert reader.partitions({"pages": 4}, {"pages": 3}) == []  # four pages were read before a restart
+    assert reader.latestOffset() == {"pages": 4}
+    assert reader.partitions({"pages": 3}, {"pages": 4}) == []
+    assert [(part.start, part.stop) for part in reader.partitions({"pages": 4}, {"pages": 5})] == [(5, 6)]
+
+
 def test_page_range_stream_reads_each_page_once(api, tmp_path):
     from pagerake.streaming import jobs
 

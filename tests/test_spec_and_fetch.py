@@ -83,6 +83,7 @@ def test_next_values():
 def test_url_join_and_placement():
     assert join_url("http://h", "/a") == "http://h/a"
     assert join_url("http://h/", "a") == "http://h/a"
+    assert join_url("http://h/v1", "") == join_url("http://h/v1/", None) == "http://h/v1/"
     spec = build_spec({"headers": {"x-page": "1"}, "paginatorAttr": {"type": "value", "reqLocation": "headers",
                       "attrName": "X-Page"}, "paginator": {"key": "$.n", "op": "ne", "value": "null"}}, BASE)
     placed = place_value(spec, Request.first(spec), "7")
