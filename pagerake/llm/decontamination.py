@@ -14,7 +14,7 @@ Documents are searched in lanes that move side by side through one array of word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_self
-from .texts import ASCII_LOWER, SpanHash, mix, runs, slices
+from .texts import ASCII_LOWER, SpanHash, flat_bytes, mix, runs, slices
 
 WINDOW = 13
 #: Words of test items in one search table; larger benchmarks are searched in several passes over the documents.
 PASS_WORDS = 2_000_000
-_SHIFT_BITS = 20
+#: Search tables a worker keeps, so that the passes over one batch do not build them again.
+TABLES_KEPT = 8
 _LANE = 256
 
 #: Words are runs of digits, letters and anything outside ASCII.
@@ -44,43 +45,71 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return lower, starts, ends, SpanHash(lower)(starts, ends), first
 
 
+@dataclass
+class Items:
+    """The words of all test items end to end; equal items are kept once."""
+
+    text: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray        # first word of each item, and the end of the last
+    numbers: list[list[int]]  # numbers of the items that read so
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[int, str | None]]) -> Items:
+        same: dict[str, list[int]] = {}
+        for number, text in items:
+            same.setdefault(text or "", []).append(number)
+        lower, starts, ends, hashes, first = _words(*flat_bytes(pa.array(same, pa.string())))
+        return cls(lower.tobytes(), starts.astype(np.int32), ends.astype(np.int32), hashes, first, list(same.values()))
+
+
 @dataclass
 class WindowTable:
-    """Search tables for all windows of one length."""
+    """Search tables for all windows of one length; a window is known by its first word in the items."""
 
     size: int
-    shift: np.ndarray      # by block hash: words the search may move on
-    bucket: np.ndarray     # sorted hashes of whole windows
-    window: list[bytes]    # the words of each bucket entry, joined by spaces
-    items: list[list[int]]  # numbers of the items each window comes from
+    items: Items
+    shift: np.ndarray   # by block hash: words the search may move on
+    bucket: np.ndarray  # sorted hashes of whole windows
+    begin: np.ndarray   # first word of each bucket entry
+    owner: np.ndarray   # item of each bucket entry
 
     @classmethod
-    def of(cls, windows: dict[bytes, set[int]], size: int) -> WindowTable:
-        texts = list(windows)
-        data = np.frombuffer(b" ".join(texts), np.uint8)
-        offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-        offsets[-1] -= 1
-        hashes = _words(data, offsets)[3].reshape(len(texts), size)
+    def of(cls, items: Items, size: int, limit: int) -> WindowTable:
+        """Windows of ``size`` words; items of fewer than ``limit`` words are one window of their own length."""
+        count = np.diff(items.first)
+        fits = np.flatnonzero(count >= size if size == limit else count == size)
+        sizes = count[fits] - size + 1
+        begin = np.repeat(items.first[fits] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         block = min(2, size)
-        shift = np.full(1 << _SHIFT_BITS, size - block + 1, np.uint16)
-        for end in range(block - 1, size):
-            np.minimum.at(shift, _block(hashes[:, end - block + 1], hashes[:, end]), np.uint16(size - 1 - end))
-        whole = _whole(hashes)
+        # about eight entries for each block of words, so most places of other texts are skipped
+        bits = min(24, max(12, int(len(begin) * 8).bit_length()))
+        shift = np.full(1 << bits, size - block + 1, np.uint8 if size < 256 else np.uint32)
+        for end in range(size - 1, block - 2, -1):  # nearer ends come last and are never moved up again
+            shift_at = _block(items.hashes[begin + end - block + 1], items.hashes[begin + end], bits)
+            shift[shift_at] = np.minimum(shift[shift_at], size - 1 - end)
+        whole = _whole(items.hashes, begin, size)
         order = np.argsort(whole, kind="stable")
-        return cls(size, shift, whole[order], [texts[i] for i in order], [sorted(windows[texts[i]]) for i in order])
+        return cls(size, items, shift, whole[order], begin[order].astype(np.int32), np.repeat(fits, sizes)[order].astype(np.int32))
+
+    def words(self, entry: int) -> list[bytes]:
+        begin = self.begin[entry]
+        return [self.items.text[a:b] for a, b in zip(self.items.starts[begin:begin + self.size], self.items.ends[begin:begin + self.size], strict=True)]
 
     def occurrences(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(first word, bucket entry) of windows whose word hashes agree, all inside one text."""
-        block = min(2, self.size)
+        block, bits = min(2, self.size), len(self.shift).bit_length() - 1
         lanes = np.arange(self.size - 1, len(hashes), _LANE)
         stop = np.minimum(lanes + _LANE, len(hashes))
         place = lanes
         while len(place):
-            move = self.shift[_block(hashes[place - block + 1], hashes[place])]
+            move = self.shift[_block(hashes[place - block + 1], hashes[place], bits)].astype(np.int64)
             at = place[move == 0] - self.size + 1
             at = at[text_of[at] == text_of[at + self.size - 1]]
             if len(at):
-                whole = _whole(hashes[at[:, None] + np.arange(self.size)])
+                whole = _whole(hashes, at, self.size)
                 low, high = np.searchsorted(self.bucket, whole, "left"), np.searchsorted(self.bucket, whole, "right")
                 count = high - low
                 if count.any():
@@ -91,28 +120,23 @@ class WindowTable:
             place, stop = place[going], stop[going]
 
 
-def _block(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (mix(left * np.uint64(3) + right) >> np.uint64(64 - _SHIFT_BITS)).astype(np.int64)
+def _block(left: np.ndarray, right: np.ndarray, bits: int) -> np.ndarray:
+    return (mix(left * np.uint64(3) + right) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _whole(hashes: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(hashes), np.uint64)
-    for column in hashes.T:
-        total = mix(total + column)
+def _whole(hashes: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the windows that start at the given words."""
+    total = np.zeros(len(begin), np.uint64)
+    for step in range(size):
+        total = mix(total + hashes[begin + step])
     return total
 
 
-def window_tables(items: list[tuple[int, str | None]], size: int = WINDOW) -> list[WindowTable]:
+def window_tables(items: Iterable[tuple[int, str | None]], size: int = WINDOW) -> list[WindowTable]:
     """Search tables for (number, text) items, one for each window length."""
-    by_size: dict[int, dict[bytes, set[int]]] = {}
-    for number, text in items:
-        body = np.frombuffer((text or "").encode(), np.uint8)
-        lower, starts, ends, _hashes, _first = _words(body, np.array([0, len(body)]))
-        words = [lower[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-        length = min(size, len(words))
-        for begin in range(len(words) - length + 1 if words else 0):
-            by_size.setdefault(length, {}).setdefault(b" ".join(words[begin:begin + length]), set()).add(number)
-    return [WindowTable.of(windows, length) for length, windows in sorted(by_size.items())]
+    known = Items.of(items)
+    lengths = np.unique(np.minimum(np.diff(known.first), size))
+    return [WindowTable.of(known, int(length), size) for length in lengths if length]
 
 
 def _search(column: pa.Array, tables: list[WindowTable]) -> Iterator[tuple[int, np.ndarray, list[set[int]]]]:
@@ -127,10 +151,10 @@ def _search(column: pa.Array, tables: list[WindowTable]) -> Iterator[tuple[int,
             for at, entry in table.occurrences(hashes, text_of):
                 for begin, number in zip(at.tolist(), entry.tolist(), strict=True):
                     words = zip(starts[begin:begin + table.size], ends[begin:begin + table.size], strict=True)
-                    if b" ".join(lower[a:b].tobytes() for a, b in words) == table.window[number]:
+                    if [lower[a:b].tobytes() for a, b in words] == table.words(number):
                         change[begin] += 1
                         change[begin + table.size] -= 1
-                        found[text_of[begin]].update(table.items[number])
+                        found[text_of[begin]].update(table.items.numbers[table.owner[number]])
         hit = np.cumsum(change[:-1]) > 0
         for text, items in enumerate(found):
             yield int(count[text]), np.flatnonzero(hit[first[text]:first[text + 1]]), items
@@ -140,9 +164,9 @@ _FOUND = pa.struct([("n_words", pa.int64()), ("hit", pa.list_(pa.int32())), ("it
 _FOUND_DDL = "struct<n_words:bigint,hit:array<int>,items:array<string>>"
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=TABLES_KEPT)
 def _tables_of(texts: tuple[str | None, ...], size: int) -> list[WindowTable]:
-    return window_tables(list(enumerate(texts)), size)
+    return window_tables(enumerate(texts), size)
 
 
 def _scan(items: list[tuple[str | None, str | None]], size: int):
