@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_self
+
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
@@ -117,6 +119,7 @@ def with_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     A document without words is taken as its block is.  Equal rows are taken alike.  Other columns pass through.
     """
     spark = docs.sparkSession
+    ship_self(spark)
     place = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     rows = docs.select(F.col(source).cast("string").alias("name"), word_count(F.col(text)).alias("size"), place.alias("place"))
     known = rows.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).limit(MOST_SOURCES + 1).collect()
@@ -187,7 +190,11 @@ def _deal(sources: list[_Source], shards: int, random: np.random.Generator) -> d
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", seed: int = 1, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as taken, with ``shard`` and ``place``, its order within the shard."""
-    taken = with_mixture(docs, key=key, seed=seed, **options).select(*docs.columns, F.posexplode("_mix.shards").alias("_copy", "shard"))
+    """The mix itself: the rows of ``docs``, each as often as taken, with ``shard`` and ``place``, its order within the shard.
+
+    Earlier columns of these two names are replaced.
+    """
+    kept = [name for name in docs.columns if name not in ("shard", "place")]
+    taken = with_mixture(docs, key=key, seed=seed, **options).select(*kept, F.posexplode("_mix.shards").alias("_copy", "shard"))
     order = F.xxhash64(F.lit(seed), "shard", "_copy", key)
     return (taken.withColumn("place", order).drop("_copy").repartition("shard").sortWithinPartitions("shard", "place"))

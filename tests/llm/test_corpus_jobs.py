@@ -161,7 +161,7 @@ def test_mixture_meets_targets(docs, texts, nothing):
         assert abs(taken - target) <= max(5, 0.02 * target)
     assert sum(target for *_rest, target, _size in by_source.values()) == pytest.approx(1.5 * sum(row["size"] for row in rows))
     assert mixture.with_mixture(nothing).count() == 0
-    again = [rows_of(mixture.mixed(docs.drop("shard"), shard_words=500), "doc_id", "shard", "place") for _ in range(2)]
+    again = [rows_of(mixture.mixed(docs, shard_words=500), "doc_id", "shard", "place") for _ in range(2)]
     assert again[0] == again[1]
     assert len({row[1] for row in again[0]}) > 1
 
