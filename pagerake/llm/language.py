@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_self
@@ -21,9 +21,10 @@ from .texts import SpanHash, runs
 
 UNKNOWN = "und"
 LONGEST = 4
-#: Labelled texts the model is fitted on, at most (chosen by a hash of their key), and entries it keeps per table.
+#: Labelled texts the model is fitted on, at most (chosen by a hash of their key), and entries each
+#: language keeps of words and of n-grams of each length.
 MOST_EXAMPLES = 8_000
-MOST_ENTRIES = 20_000
+MOST_ENTRIES = 8_000
 _SLICE_CHARS = 1 << 18
 
 
@@ -148,20 +149,21 @@ class Model:
 def fit(examples: DataFrame, most: int = MOST_EXAMPLES, most_entries: int = MOST_ENTRIES) -> Model:
     """A model from at most about ``most`` texts (``doc_id``, ``text``, ``lang``); texts without a language are left out.
 
-    Every table keeps its ``most_entries`` most frequent items.
+    Every language has an equal part of the texts, or all it has, and keeps its ``most_entries`` most frequent items of
+    each length, so a common language crowds out no other.
     """
     spark = examples.sparkSession
     ship_self(spark)
     known = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().limit(10_000).collect()
-    languages = sorted(row["lang"] for row in sizes)
-    share = min(1.0, most / max(1, sum(row["count"] for row in sizes)))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "lang")
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}  # one row for each language
+    languages = sorted(sizes)
+    shares = spark.createDataFrame([(name, int(min(1.0, most / len(sizes) / count) * (1 << 40))) for name, count in sizes.items()], "lang string, share bigint")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    sample = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
     counts = (sample.mapInArrow(_count(languages), "size int, item bigint, language int, seen bigint")
               .groupBy("size", "item", "language").agg(F.sum("seen").alias("seen")))
-    tables = [counts.where(F.col("size") == size).orderBy(F.desc("seen"), "item", "language").limit(most_entries).toPandas()
-              for size in range(LONGEST + 1)]
-    return Model(languages, pd.concat(tables))
+    top = Window.partitionBy("size", "language").orderBy(F.desc("seen"), "item")
+    return Model(languages, counts.withColumn("_place", F.row_number().over(top)).where(F.col("_place") <= most_entries).drop("_place").toPandas())
 
 
 def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
