@@ -126,12 +126,18 @@ def _node_at(v: Column, steps: list) -> Column:
 
 def _token_from_end(value: Column, key: str) -> Column:
     steps, length = parse_json_path(key)
-    node = _node_at(parsed(value), steps)
-    text = F.try_variant_get(node, "$", "string")
-    if not length:
-        return F.coalesce(text, F.to_json(node))
-    return F.when(kind_of(node) == "string", F.char_length(text)).otherwise(F.coalesce(
-        F.size(F.try_variant_get(node, "$", "array<variant>")), F.size(F.try_variant_get(node, "$", "map<string,variant>")))).cast("string")
+    if length:
+        node = _node_at(parsed(value), steps)
+        return F.when(kind_of(node) == "string", F.char_length(F.try_variant_get(node, "$", "string"))).otherwise(F.coalesce(
+            F.size(F.try_variant_get(node, "$", "array<variant>")), F.size(F.try_variant_get(node, "$", "map<string,variant>")))).cast("string")
+    path = F.lit("$")
+    for step in steps:
+        if isinstance(step, str):
+            path = F.concat(path, F.lit(f"['{step}']"))
+            continue
+        at = F.lit(step) if step >= 0 else F.json_array_length(F.call_function("get_json_object", value, path)) + step
+        path = F.when(at >= 0, F.concat(path, F.lit("["), at.cast("string"), F.lit("]")))
+    return F.call_function("get_json_object", value, path)
 
 
 def token(value: Column | str, key: Column | str, known_keys: Iterable[str] = ()) -> Column:

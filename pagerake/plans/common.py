@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import is_json
-from ..session import new_table_path
+from ..session import new_table_path, work_dir
+from ..streaming.sinks import append_batches, landed_batches, read_newest_batch
 
 PAGE_LOG_COLUMNS = ("chain_id", "account_id", "run_id", "page_index", "request_value", "status", "attempts",
                     "error", "fetched_at", "value")
@@ -22,6 +25,22 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
     return spark.read.parquet(path)
 
 
+def keep_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write the next version of a table that later runs look up by ``name`` with :func:`kept_table`, and read it back.
+
+    A version counts once it is whole, so readers never see a half-written one; earlier versions stay.
+    """
+    target = os.path.join(work_dir(spark), "kept", name)
+    version = max(landed_batches(spark, target), default=-1) + 1
+    append_batches(target)(df, version)
+    return spark.read.parquet(landed_batches(spark, target)[version])
+
+
+def kept_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of a table written with :func:`keep_table`."""
+    return read_newest_batch(spark, os.path.join(work_dir(spark), "kept", name))
+
+
 def good(value: str = "value") -> Column:
     """A good landed page: status 200, no error, and a body that parses as JSON."""
     return (F.col("status") == 200) & F.col("error").isNull() & is_json(value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.json import is_object, kind_of, number_or_numeric_text, parsed, record_array, utc_time
 from ..functions.time import hours_between
 from ..sources.landed import chain_requests, page_log
-from .common import PAGE_LOG_COLUMNS, good, persist_table, winners
+from .common import PAGE_LOG_COLUMNS, good, keep_table, persist_table, winners
 from .specs import specs
 
 RECORD_COLUMNS = ("spec_id", "chain_id", "account_id", "page_index", "record_pos", "record_id", "updated_at",
@@ -100,7 +100,7 @@ def record_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every record across pages, runs and repeated chains, merged into a keyed table."""
     latest = latest_versions(typed_records(spark, folder)).select(
         "spec_id", "record_id", "updated_at", "status", "amount", "name", "n_versions")
-    return persist_table(spark, latest, "records_latest")
+    return keep_table(spark, latest, "records_latest")
 
 
 def status_by_day(records: DataFrame, api: str = "spec_id", key: str = "record_id", at: str = "updated_at", status: str = "status",
@@ -194,7 +194,7 @@ def incremental_sync_marks(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n_records"),
         F.countDistinct("record_id").alias("n_ids"),
     )
-    return persist_table(spark, marks, "sync_marks")
+    return keep_table(spark, marks, "sync_marks")
 
 
 def record_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +207,7 @@ def record_version_history(spark: SparkSession, folder: str) -> DataFrame:
     history = versions.join(stamps, [*key, "updated_at"]).select(
         *key, F.col("updated_at").alias("valid_from"), "status", "amount", "name", "valid_to",
         F.col("valid_to").isNull().alias("is_current"), "n_seen")
-    return persist_table(spark, history, "records_history")
+    return keep_table(spark, history, "records_history")
 
 
 def _fields(spark: SparkSession, folder: str) -> DataFrame:

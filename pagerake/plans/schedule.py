@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.landed import fetch_attempts
-from .common import persist_table
+from .common import keep_table
 
 #: Slices of a running sum; each is summed by itself, and only their totals meet in one task.
 SLICES = 1 << 14
@@ -41,4 +41,4 @@ def balanced_task_plan(spark: SparkSession, folder: str, tasks: int = 16) -> Dat
     elapsed = F.greatest(F.coalesce("elapsed_ms", F.lit(0)), F.lit(0)).cast("bigint")
     loads = fetch_attempts(spark, folder, "chain_id", "elapsed_ms").groupBy("chain_id").agg(F.sum(elapsed).alias("load_ms"))
     plan = running_start(loads, "chain_id", "load_ms")
-    return persist_table(spark, plan.select("chain_id", "load_ms", even_share(F.col("start"), F.col("total"), tasks).alias("task_no")), "task-plan")
+    return keep_table(spark, plan.select("chain_id", "load_ms", even_share(F.col("start"), F.col("total"), tasks).alias("task_no")), "task-plan")
