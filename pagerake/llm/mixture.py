@@ -192,9 +192,11 @@ def _deal(sources: list[_Source], shards: int, random: np.random.Generator) -> d
 def mixed(docs: DataFrame, key: str = "doc_id", seed: int = 1, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as taken, with ``shard`` and ``place``, its order within the shard.
 
-    Earlier columns of these two names are replaced.
+    Rows come clustered by shard, in up to eight parts, and sorted by place.  Earlier columns of these two names are replaced.
     """
     kept = [name for name in docs.columns if name not in ("shard", "place")]
     taken = with_mixture(docs, key=key, seed=seed, **options).select(*kept, F.posexplode("_mix.shards").alias("_copy", "shard"))
     order = F.xxhash64(F.lit(seed), "shard", "_copy", key)
-    return (taken.withColumn("place", order).drop("_copy").repartition("shard").sortWithinPartitions("shard", "place"))
+    # places are evenly spread numbers, so their leading bits cut a shard into parts in order; a task holds one part, not a whole shard
+    part = F.shiftright("place", 61)
+    return taken.withColumn("place", order).drop("_copy").repartition("shard", part).sortWithinPartitions("shard", "place")
