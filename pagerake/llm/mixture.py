@@ -6,7 +6,9 @@ block is cut, at a document.  A splitting tree then shares the drawn blocks out:
 at each node the exact number of blocks per source is split between the left and
 the right half of the shards by a multivariate hypergeometric draw, so every shard
 holds a random mix with exact totals.  Blocks are dealt in permuted order and the
-documents of a shard are shuffled where they land.
+documents of a shard are shuffled where they land.  A mix of very many shards deals
+its blocks to bundles of shards, whose documents then spread over the bundle's shards,
+so shards keep their size however large the blocks are.
 
 All choices follow from hashes and a seed, so a second run gives the same mix.
 """
@@ -30,6 +32,8 @@ SHARD_WORDS = 20_000_000
 MOST_SOURCES = 100_000
 MOST_BLOCKS = 50_000
 BLOCK_DOCS = 100
+#: Blocks are dealt out to at most so many bundles; a bundle's documents fall into one or more shards by hash.
+MOST_BUNDLES = 1_000
 _ORDERS = 32
 
 
@@ -112,7 +116,7 @@ def _best_cut(rows: pd.DataFrame) -> pd.DataFrame:
 
 def with_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_repeats: float = MOST_REPEATS,
                  shard_words: int = SHARD_WORDS, seed: int = 1, text: str = "text", source: str = "source",
-                 key: str = "doc_id") -> DataFrame:
+                 key: str = "doc_id", most_bundles: int = MOST_BUNDLES) -> DataFrame:
     """``docs`` with ``_mix``: ``size``, ``source_size``, ``target`` and ``shards``, one entry for each time the mix takes the document.
 
     Sources come in code point order, null last as a source of its own, and take the weights in turn.
@@ -152,7 +156,9 @@ def with_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
             .select("number", "size", "rest", orders.alias("places"))
             .groupBy("number").applyInPandas(_best_cut, "number int, order int, stop bigint").collect()}
 
-    deals = _deal(sources, max(1, round(sum(goal) / shard_words)), random)
+    shards = max(1, round(sum(goal) / shard_words))
+    in_bundle = -(-shards // most_bundles)
+    deals = _deal(sources, max(1, round(shards / in_bundle)), random)
     table = spark.createDataFrame(
         [(number, block, shards, *((cuts[number]["order"], cuts[number]["stop"]) if part is not None else (None, None)), part)
          for (number, block), (shards, part) in deals.items()],
@@ -166,8 +172,9 @@ def with_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
                      (F.col("_number") == F.col("_deal_number")) & (F.col("_block") == F.col("_deal_block")), "left")
     whole = F.coalesce("_deal_shards", F.array().cast("array<int>"))
     extra = F.when(F.xxhash64("_place", "_deal_order") <= F.col("_deal_stop"), F.array("_deal_part")).otherwise(F.array().cast("array<int>"))
-    mix = F.struct(F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-                   F.concat(whole, extra).alias("shards"))
+    spread = F.transform(F.concat(whole, extra), lambda bundle, copy: (
+        bundle * in_bundle + F.pmod(F.xxhash64("_place", copy), F.lit(in_bundle))).cast("int"))
+    mix = F.struct(F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), spread.alias("shards"))
     return rich.withColumn("_mix", mix).select(*docs.columns, "_mix")
 
 

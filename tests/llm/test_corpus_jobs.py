@@ -166,6 +166,14 @@ def test_mixture_meets_targets(docs, texts, nothing):
     assert len({row[1] for row in again[0]}) > 1
 
 
+def test_bundled_shards_keep_their_size(spark):
+    frame = spark.createDataFrame([(i, "ab"[i % 2], "word " * 10) for i in range(4000)], "doc_id bigint, source string, text string")
+    found = mixture.with_mixture(frame, shard_words=3000, most_bundles=4)
+    sizes = [row["count"] for row in found.select(F.explode("_mix.shards").alias("shard")).groupBy("shard").count().collect()]
+    assert len(sizes) == 20 and sum(sizes) == 6000
+    assert 200 <= min(sizes) and max(sizes) <= 400
+
+
 def test_targets_reshare_what_full_sources_cannot_take():
     assert mixture.targets([100, 100, 100], [5, 2, 1]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixture.targets([0, 10], [5, 2]) == pytest.approx([0, 15])
