@@ -25,10 +25,12 @@ LEAST_COSINE = 0.95
 #: Leading directions used for the grid, and vectors they are fitted on, at most.
 DIRECTIONS = 8
 MOST_FITTED = 20_000
-#: Vectors in one interval, unless that would make more than ``MOST_INTERVALS``; the driver plans pairs of intervals.
+#: Vectors in one interval, unless that would make more than ``MOST_INTERVALS``, whose boxes every planning task holds.
 INTERVAL = 8_192
-MOST_INTERVALS = 20_000
+MOST_INTERVALS = 100_000
 _LEAF = 512
+#: Intervals for which one task finds the pairs, and those compared at once.
+_PLANNED = 64
 
 
 def _directions(vectors: DataFrame, count: int, most: int) -> np.ndarray:
@@ -114,23 +116,58 @@ def _join_pairs(least: float):
     return run
 
 
-def _near_intervals(boxes: list, reach: float) -> list[tuple[int, int]]:
-    """Pairs of interval numbers whose boxes are within reach, found by halving the sequence."""
-    low, high = np.array([row["low"] for row in boxes]), np.array([row["high"] for row in boxes])
-    number, pairs, stack = [row["interval"] for row in boxes], [], [(0, len(boxes), 0, len(boxes))]
+def _near_intervals(low: np.ndarray, high: np.ndarray, first: int, last: int, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of boxes within reach of each other, each pair once: one from ``first`` up to ``last``, the other the same or later.
+
+    Halves both stretches of the sequence and skips those whose common boxes are out of reach.
+    """
+    stack = [(first, last, first, last), (first, last, last, len(low))]
     while stack:
         a, b, c, d = stack.pop()
-        if a == b or c == d or c < a:
+        if a == b or c == d:
             continue
         gap = np.maximum(np.maximum(low[a:b].min(axis=0) - high[c:d].max(axis=0), low[c:d].min(axis=0) - high[a:b].max(axis=0)), 0)
         if gap @ gap > reach:
             continue
-        if b - a == 1 and d - c == 1:
-            pairs.append((number[a], number[c]))
-            continue
-        m, n = (a + b + 1) // 2, (c + d + 1) // 2
-        stack += [(x, y, u, v) for x, y in {(a, m), (m, b)} for u, v in {(c, n), (n, d)}]
-    return pairs
+        if max(b - a, d - c) <= _PLANNED:
+            gap = np.maximum(np.maximum(low[a:b, None] - high[None, c:d], low[None, c:d] - high[a:b, None]), 0)
+            one, other = np.nonzero((gap * gap).sum(axis=2) <= reach)
+            once = one + a <= other + c
+            yield one[once] + a, other[once] + c
+        elif (a, b) == (c, d):
+            half = (a + b) // 2
+            stack += [(a, half, a, half), (a, half, half, b), (half, b, half, b)]
+        elif b - a >= d - c:
+            stack += [(a, (a + b) // 2, c, d), ((a + b) // 2, b, c, d)]
+        else:
+            stack += [(a, b, c, (c + d) // 2), (a, b, (c + d) // 2, d)]
+
+
+def interval_pairs(placed: DataFrame, reach: float) -> DataFrame:
+    """``interval`` and ``pair``: every interval with the pairs it takes part in.
+
+    Only the box of each interval, of which there are at most ``MOST_INTERVALS``, reaches the driver; tasks find the pairs.
+    """
+    width = F.size("leading")
+    bounds = placed.select("interval", F.posexplode("leading").alias("axis", "x"), width.alias("width"))
+    bounds = bounds.groupBy("interval", "axis").agg(F.min("x").alias("low"), F.max("x").alias("high"), F.max("width").alias("width"))
+    boxes = bounds.toPandas().sort_values(["interval", "axis"])
+    shape = (-1, int(boxes["width"].iloc[0]))
+    low, high = boxes["low"].to_numpy().reshape(shape), boxes["high"].to_numpy().reshape(shape)
+    names = boxes["interval"].to_numpy().reshape(shape)[:, 0].astype(np.int64)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch.column("id").to_numpy():
+                for one, other in _near_intervals(low, high, first, min(first + _PLANNED, len(low)), reach):
+                    pair = one * len(low) + other
+                    apart = one != other
+                    yield pa.RecordBatch.from_pydict({"interval": np.concatenate([names[one], names[other[apart]]]),
+                                                      "pair": np.concatenate([pair, pair[apart]])})
+
+    spark = placed.sparkSession
+    starts = spark.range(0, len(low), _PLANNED, numPartitions=-(-len(low) // _PLANNED))
+    return persist_table(spark, starts.mapInArrow(plan, "interval bigint, pair bigint"), "interval-pairs")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, interval: int = INTERVAL,
@@ -174,11 +211,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     placed = (placed.repartitionByRange(max(1, -(-count // size)), "cells", "node").sortWithinPartitions("cells", "node")
               .withColumns({"interval": F.spark_partition_id(), "place": F.monotonically_increasing_id()}).drop("cells"))
     placed = persist_table(spark, placed, "vector-sequence")
-    bounds = [F.array(*[f(F.col("leading")[i]) for i in range(axes.shape[1])]).alias(name) for name, f in (("low", F.min), ("high", F.max))]
-    boxes = placed.groupBy("interval").agg(*bounds).orderBy("interval").collect()
-    pairs = spark.createDataFrame([(number, one, other) for number, (one, other) in enumerate(_near_intervals(boxes, reach))], "pair int, one int, other int")
-    members = pairs.select("pair", F.explode(F.array_distinct(F.array("one", "other"))).alias("interval"))
-    found = (placed.join(F.broadcast(members), "interval").select("pair", "interval", "place", "node", "vector", "leading", "copies")
+    found = (placed.join(interval_pairs(placed, reach), "interval").select("pair", "interval", "place", "node", "vector", "leading", "copies")
              .groupBy("pair").applyInArrow(_join_pairs(least_cosine), "node bigint, other bigint, links bigint"))
     found = persist_table(spark, found, "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
