@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("orders", "customer", "supplier", "part", "events", "pages", "api_specs", "chain_requests", "page_log",
+TABLES = ("orders", "lineitem", "customer", "supplier", "part", "events", "pages", "api_specs", "chain_requests", "page_log",
           "fetch_attempts")
 
 

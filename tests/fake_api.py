@@ -10,6 +10,9 @@ Routes (all invented for the tests):
   /search?from=A&to=B&page=P   KEYS in a range, 5 per page; pages after the fourth answer 400; with "same", 30 times one key
   /parents?page=N      parents 1 to 4, two per page, the second one twice
   /parents/N/children?c=X      N - 1 children of parent N, two per page
+  /bulk?keys=A,B       even keys of up to three asked for, the largest first and twice; more keys answer 400
+  /tree/F              FOLDERS, each on one page
+  /listed?page=N       pages of the JSON file given as transport argument; a null page answers 404
   /changes?since=T     records of the JSON file given as transport argument with "at" >= T
 """
 
@@ -29,6 +32,12 @@ from urllib3 import HTTPResponse
 KEYS = [-7, *range(100, 160), 5_000, 10**12, 10**12 + 1]
 
 
+#: Folders with ways back to the top and to each other.
+FOLDERS = {"top": [{"id": 1, "size": 5, "opens": "a"}, {"id": 2, "size": None, "opens": None}, {"opens": "top"}],
+           "a": [{"id": 3, "size": 7, "opens": "b"}, {"opens": "b"}, {"opens": "top"}],
+           "b": [{"id": 4, "size": 1}, {"opens": "a"}]}
+
+
 class FakeApi(BaseAdapter):
     def __init__(self, *args):
         super().__init__()
@@ -91,6 +100,20 @@ class FakeApi(BaseAdapter):
             parent, start = int(path.split("/")[2]), int(query.get("c") or 0)
             children = [{"child": parent * 10 + n} for n in range(1, parent)]
             return self._reply(request, 200, {"data": children[start:start + 2], "next": str(start + 2) if start + 2 < len(children) else None})
+        if path == "/bulk":
+            keys = [int(key) for key in query["keys"].split(",")]
+            if len(keys) > 3:
+                return self._reply(request, 400, {"error": "too many keys"})
+            known = sorted((key for key in keys if key % 2 == 0), reverse=True)
+            return self._reply(request, 200, {"data": [{"id": key, "name": f"n{key}"} for key in known[:1] + known]})
+        if path.startswith("/tree/"):
+            return self._reply(request, 200, {"data": FOLDERS[path.rsplit("/", 1)[1]], "next": None})
+        if path == "/listed":
+            with open(self.args[0], encoding="utf-8") as handle:
+                pages, page = json.load(handle), int(query["page"])
+            if pages[page - 1] is None:
+                return self._reply(request, 404, {"error": "missing"})
+            return self._reply(request, 200, {"data": pages[page - 1], "more": page < len(pages)})
         if path == "/changes":
             with open(self.args[0], encoding="utf-8") as handle:
                 found = [record for record in json.load(handle) if record["at"] >= query.get("since", "")]

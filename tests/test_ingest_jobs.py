@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagerake import parse_records
-from pagerake.plans import catalog, crawl, key_ranges, sync
+from pagerake.plans import bulk_lookup, catalog, crawl, key_ranges, mirror, sync, trees
 from pagerake.session import use_transport
 from pagerake.streaming import chains, jobs
 
@@ -100,3 +100,56 @@ def test_catalog_keeps_failures_apart(api, tmp_path):
     assert report["gone"] == ("failed", "HTTP 404", 0, 0, 0)
     assert report["broken"][0] == report["untyped"][0] == "failed"
     assert not (tmp_path / "tables" / "gone").exists()
+
+
+def test_keys_are_packed_once_and_all_rows_stay(api):
+    keys = [*range(40), None, None, *[6] * 30, 7]
+    rows = api.createDataFrame([(place, key) for place, key in enumerate(keys)], "place int, key bigint").repartition(5)
+    packed = [row["keys"] for row in bulk_lookup.packed_keys(rows, "key", 3).collect()]
+    assert sorted(key for one in packed for key in one) == list(range(40))
+    assert max(map(len, packed)) == 3
+
+    def look(asked):
+        found = bulk_lookup.lookup_by_keys(asked, BASE, {**PLAIN, "endpoint": "bulk"}, "key", "id bigint, name string", "id", most_keys=3)
+        assert found.columns == ["place", "key", "found", "name"]
+        return sorted(map(tuple, found.collect()))
+
+    assert look(rows) == [(place, key, key is not None and key % 2 == 0, f"n{key}" if key is not None and key % 2 == 0 else None)
+                          for place, key in enumerate(keys)]
+    assert look(rows.where("false")) == []
+    assert {row[2:] for row in look(rows.where("key IS NULL"))} == {(False, None)}
+
+
+def test_folders_are_walked_once_despite_ways_back(api):
+    options = {**CURSOR, "endpoint": "", "params": "{}"}
+    items = trees.walk_folders(api, BASE, options, "top", F.concat(F.lit("tree/"), "folder"), "id bigint, size bigint, opens string", "id", F.col("opens"))
+    found = trees.totals_below(items, "id", "size").select("id", F.array_join("trail", "/"), "n_below", "total_size")
+    assert sorted(map(tuple, found.collect())) == [(1, "1", 2, 13), (2, "2", 0, 0), (3, "1/3", 1, 8), (4, "1/3/4", 0, 1)]
+
+
+def test_mirror_deletes_only_after_complete_reads(api, tmp_path, monkeypatch):
+    listing, target = tmp_path / "listing.json", str(tmp_path / "mirror")
+    options = {**ITEMS, "endpoint": "listed", "transportArgs": str(listing)}
+
+    def run(number: int, *pages: list[tuple] | None) -> list[tuple]:
+        listing.write_text(json.dumps([page and [{"id": key, "v": value} for key, value in page] for page in pages]))
+        mirror.mirror_list(api, BASE, options, target, number, schema="id bigint, v string", key="id")
+        return sorted((row.id, row.v, row.deleted, row.n_deletions) for row in mirror.read_mirror(api, target, "id").collect())
+
+    first = [(1, "a", False, 0), (2, None, False, 0), (3, "c", False, 0)]
+    assert run(1, [(1, "a"), (2, None)], [(3, "c"), (3, "c"), (None, "x")]) == first
+    assert run(1, [(9, "z")]) == first  # a finished run changes nothing
+    assert run(2, [(1, "b")], None) == [(1, "b", False, 0), *first[1:]]
+
+    with monkeypatch.context() as broken:  # the third run stops after its pages have landed
+        def fail(*_args):
+            raise OSError("made up for the test")
+        broken.setattr(mirror, "upsert_latest", fail)
+        with pytest.raises(OSError, match="made up"):
+            run(3, [(1, "b"), (4, "d")])
+    third = [(1, "b", False, 0), (2, None, True, 1), (3, "c", True, 1), (4, "d", False, 0)]
+    assert run(3, [(9, "not asked for again")]) == third
+    assert run(4, [(1, "b"), (3, "c"), (4, "d")]) == [third[0], third[1], (3, "c", False, 1), third[3]]
+    assert run(5, [(1, "b"), (4, "d")]) == [third[0], third[1], (3, "c", True, 2), third[3]]
+    runs = {row.run: (row.n_pages, row.error, row.complete) for row in mirror.read_runs(api, target).collect()}
+    assert runs[1] == (2, None, True) and runs[2] == (1, "HTTP 404", False)
