@@ -16,9 +16,12 @@ PAGE_LOG_COLUMNS = ("chain_id", "account_id", "run_id", "page_index", "request_v
 
 
 def persist_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a result table to the shared folder and read it back (this also cuts lineage)."""
+    """Write a result table to the shared folder and read it back (this also cuts lineage).
+
+    Rows of a partitioned table are gathered by partition first, large partitions in several parts, so it gets few files.
+    """
     path = new_table_path(spark, name)
-    writer = df.write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
