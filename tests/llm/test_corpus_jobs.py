@@ -118,6 +118,17 @@ def test_repeated_strings_match_plain_search(docs, texts, width, most_tiles):
     assert in_order(got) == in_order(want)
 
 
+def test_long_tiles_are_sorted_in_few_rounds(monkeypatch):
+    rng, rounds, places = random.Random(5), [], substrings._next_places
+    monkeypatch.setattr(substrings, "_next_places", lambda *args: rounds.append(1) or places(*args))
+    shared = rng.randbytes(203)
+    tiles = [rng.randbytes(61) + shared + rng.randbytes(70), rng.randbytes(8) + shared, rng.randbytes(336), shared[:199]]
+    offsets = np.cumsum([0, *map(len, tiles)])
+    string, start = substrings.repeated_starts(np.frombuffer(b"".join(tiles), np.uint8), offsets, np.ones(4, np.int64), 200)
+    assert sorted(zip(string.tolist(), start.tolist(), strict=True)) == [(tile, first + i) for tile, first in ((0, 61), (1, 8)) for i in range(4)]
+    assert len(rounds) <= 10
+
+
 def test_whole_copies_are_found_in_sorted_suffixes(spark, monkeypatch):
     frame = spark.createDataFrame([(1, prose(3, 60)), (2, prose(3, 60))], "doc_id bigint, text string")
     assert substrings.with_repeats(frame).where("_repeats is not null").count() == 2
