@@ -56,6 +56,21 @@ def test_followed_chain_keeps_its_quota_over_restarts(api, tmp_path, per_trigger
     assert landed == [[(feed, *page) for feed in "ab" for page in pages[:count]] for count in (1, 1, 2, 3, 3)]
 
 
+def test_following_reads_earlier_batches_only_after_a_failure(api, tmp_path, monkeypatch):
+    reads, read_all = [], chains.read_all_batches
+    monkeypatch.setattr(chains, "read_all_batches", lambda *args: reads.append(1) or read_all(*args))
+    options = {**CURSOR, "path": BASE, "maxPagesPerTrigger": "1", "onError": "keep"}
+
+    def follow(target: str, *feeds: tuple) -> list[tuple]:
+        chains.follow_chains(api.createDataFrame(list(feeds), "feed string, endpoint string"), options, target, "feed", partitions=1)
+        return sorted((row.feed, row.page_index) for row in read_all(api, target).where("error IS NULL").collect())
+
+    assert follow(str(tmp_path / "good"), ("a", None)) == [("a", 0), ("a", 1), ("a", 2)]
+    assert not reads
+    assert follow(str(tmp_path / "mixed"), ("a", None), ("b", "nowhere")) == [("a", 0), ("a", 1), ("a", 2)]
+    assert reads
+
+
 def test_sync_merges_changes_once(api, tmp_path, monkeypatch):
     records, target = tmp_path / "records.json", str(tmp_path / "table")
     options = {**PLAIN, "endpoint": "changes", "transportArgs": str(records)}
