@@ -71,6 +71,15 @@ def test_following_reads_earlier_batches_only_after_a_failure(api, tmp_path, mon
     assert reads
 
 
+def test_following_starts_no_more_tasks_than_chains(api, tmp_path, monkeypatch):
+    tasks, fetch = [], chains.fetch_pages
+    monkeypatch.setattr(chains, "fetch_pages", lambda *args, partitions=None: tasks.append(partitions) or fetch(*args, partitions=partitions))
+    options = {**CURSOR, "path": BASE, "maxPagesPerTrigger": "1"}
+    chains.follow_chains(api.createDataFrame([("a",), ("b",)], "feed string"), options, str(tmp_path / "pages"), "feed")
+    assert tasks and set(tasks) <= {1, 2}
+    assert jobs.read_landed_batches(api, str(tmp_path / "pages")).count() == 6
+
+
 def test_sync_merges_changes_once(api, tmp_path, monkeypatch):
     records, target = tmp_path / "records.json", str(tmp_path / "table")
     options = {**PLAIN, "endpoint": "changes", "transportArgs": str(records)}
