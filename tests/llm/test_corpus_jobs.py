@@ -147,6 +147,8 @@ def test_cut_texts_keep_rows_and_columns(docs, nothing):
     assert cut.count() == docs.count()
     assert cut.where("doc_id = 60").first()["text"] is None
     assert substrings.without_repeats(nothing).count() == 0
+    # every Python step of a plan holds a process of its own in each running task
+    assert substrings.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_sorted_suffixes_of_a_collection():
