@@ -165,3 +165,31 @@ def test_page_range_stream_reads_each_page_once(api, tmp_path):
         query.stop()
     landed = jobs.read_landed_batches(api, target)
     assert sorted(r["page_index"] for r in landed.collect()) == [0, 1, 2, 3]
+
+
+def test_tasks_hand_large_pages_on_before_they_have_read_all(monkeypatch):
+    from pagerake.sources import rest_api
+
+    monkeypatch.setattr(rest_api, "BATCH_CHARS", 20)
+    use = load_spec({**ITEMS, "includeMetadata": "true"}, BASE)
+    taken = []
+
+    def bodies():
+        for index in range(4):
+            taken.append(index)
+            yield {"value": "x" * 15, "page_index": index, "request_value": str(index), "status": 200, "attempts": 1, "error": None}
+
+    batches = rest_api._batches(bodies(), rest_api.RestApiReader(use).schema)
+    assert next(batches)["page_index"].to_pylist() == [0, 1] and taken == [0, 1]
+    assert next(batches)["page_index"].to_pylist() == [2, 3]
+
+
+def test_page_range_stream_tasks_return_arrow_batches(monkeypatch):
+    from pagerake.fetch import _TRANSPORTS
+    from pagerake.sources import rest_api
+
+    monkeypatch.setattr(rest_api, "BATCH_ROWS", 2)
+    monkeypatch.setitem(_TRANSPORTS, "fake", FakeApi)
+    reader = rest_api.PageRangeStreamReader(load_spec({**ITEMS, "totalPages": "4", "includeMetadata": "true"}, BASE))
+    batches = list(reader.read(rest_api.PageRangePartition(1, 5, 1)))
+    assert [batch["page_index"].to_pylist() for batch in batches] == [[0, 1], [2, 3]]
