@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagerake import fetch_pages, parse_records
 from pagerake.fetch import Pacer, Request, open_session, run_chain
 from pagerake.plans.paging import with_page_state
+from pagerake.plans.scans import scan
 from pagerake.session import use_transport
 from pagerake.spec import load_spec
 
@@ -193,3 +194,8 @@ def test_page_range_stream_tasks_return_arrow_batches(monkeypatch):
     reader = rest_api.PageRangeStreamReader(load_spec({**ITEMS, "totalPages": "4", "includeMetadata": "true"}, BASE))
     batches = list(reader.read(rest_api.PageRangePartition(1, 5, 1)))
     assert [batch["page_index"].to_pylist() for batch in batches] == [[0, 1], [2, 3]]
+
+
+def test_a_chain_scan_spreads_its_pages_without_sorting_them(api):
+    plan = scan(api, BASE, {**ITEMS, "includeMetadata": "true"})._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "RoundRobinPartitioning" not in plan
