@@ -19,6 +19,7 @@ from pagerake.fetch import (
     connection_key,
     continues,
     fetch_page,
+    fetch_page_range,
     join_url,
     next_value,
     open_session,
@@ -197,6 +198,26 @@ def test_passing_failures_are_retried(failure):
     assert time.monotonic() - started >= 0.1
 
 
+def test_other_pages_of_a_range_are_read_while_one_waits_for_its_retry():
+    spec, session, api = make({**ITEMS, "endpoint": "flaky"})
+    rows = list(fetch_page_range(session, spec, 1, 1, 5, Pacer(0)))
+    assert sorted((r["page_index"], r["attempts"], r["error"]) for r in rows) == [(0, 1, None), (1, 3, None), (2, 1, None), (3, 1, None)]
+    assert [url.rsplit("=", 1)[1] for url in api.calls] == ["1", "2", "3", "4", "2", "2"]
+
+
+def test_a_throttled_range_sends_nothing_until_its_pause_is_over():
+    asked = []
+
+    class Throttled(FakeApi):
+        def send(self, request, **kwargs):
+            asked.append((request.url.rsplit("=", 1)[1], time.monotonic()))
+            return self._reply(request, 429 if len(asked) == 1 else 200, {"data": []})
+
+    spec, session, _api = make(ITEMS, Throttled())
+    assert len(list(fetch_page_range(session, spec, 1, 1, 4, Pacer(0)))) == 3
+    assert [page for page, _at in asked] == ["1", "1", "2", "3"] and asked[1][1] - asked[0][1] >= 0.05
+
+
 def test_sessions_keep_no_cookies():
     session = open_session(load_spec({}, BASE))
     head = http.client.HTTPMessage()
