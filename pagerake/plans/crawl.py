@@ -27,4 +27,5 @@ def crawl_details(spark: SparkSession, base_url: str, list_options: Mapping[str,
     asked = listed.where(F.col(key).isNotNull()).select(F.col(key).alias("_listed"), endpoint.alias("endpoint"))
     pages = persist_table(spark, fetch_pages(asked, {**dict(detail_options), "path": base_url}, partitions=partitions), "detail-pages")
     details = parse_records(pages, path, detail_schema, keep=["_listed"])
-    return listed.join(details, listed[key] == details["_listed"], "left").drop("_listed")
+    # Spark takes records parsed from bodies for far smaller than they are and would collect them all for a broadcast
+    return listed.join(details.hint("merge"), listed[key] == details["_listed"], "left").drop("_listed")

@@ -41,6 +41,7 @@ def test_crawl_joins_both_levels(api):
     details = {**CURSOR, "endpoint": "", "params": "{}"}
     found = crawl.crawl_details(api, BASE, options, "id bigint", "id", details, F.format_string("parents/%d/children", "id"), "child bigint", partitions=2)
     assert sorted(map(tuple, found.collect()), key=str) == [(1, None), (2, 21), (3, 31), (3, 32), (4, 41), (4, 42), (4, 43)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("per_trigger", [None, "1"])
