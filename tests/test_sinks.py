@@ -51,3 +51,18 @@ def test_distinct_rows_land_once(spark, tmp_path):
         sink(_rows(spark, rows), batch_id)
     got = [tuple(r) for r in sinks.read_all_batches(spark, target).select(*columns).collect()]
     assert len(got) == len(set(got)) and set(got) == {row for rows in batches for row in rows}
+
+
+def test_distinct_rows_of_a_day_land_in_few_files(spark, tmp_path, monkeypatch):
+    target, columns = str(tmp_path / "t"), ["k", "version", "day"]
+    rows = _rows(spark, [(k, 1, dt.datetime(2024, 1, 1 + k % 2)) for k in range(200)]).repartition(8)
+    sinks.append_distinct(target, columns, "day")(rows, 0)
+    assert len(sinks.read_all_batches(spark, target).inputFiles()) == 2
+    monkeypatch.setattr(sinks, "DAY_ROWS", 30)  # large days are split
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # Spark joins parts as small as these
+    try:
+        sinks.append_distinct(target, columns, "day")(rows.withColumn("version", F.lit(2)), 1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    landed = sinks.read_all_batches(spark, target)
+    assert landed.count() == 400 and 4 < len(landed.inputFiles()) <= 2 + 2 * 4
