@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pagerake.streaming import sinks
+from pagerake.streaming import jobs, sinks
 
 def _order():
     return [F.col("version").desc()]
@@ -66,3 +66,17 @@ def test_distinct_rows_of_a_day_land_in_few_files(spark, tmp_path, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     landed = sinks.read_all_batches(spark, target)
     assert landed.count() == 400 and 4 < len(landed.inputFiles()) <= 2 + 2 * 4
+
+
+def test_pages_of_one_large_file_are_dealt_out_before_they_are_parsed(spark, tmp_path, monkeypatch):
+    landing, seen = str(tmp_path / "landing"), []
+    body = '{"data": [{"id": "a"}, {"id": "b"}]}'  # made up
+    spark.createDataFrame([(1, 1, 1, 0, None, 200, 1, None, dt.datetime(2024, 1, 1), body)], jobs.PAGE_LOG_SCHEMA).coalesce(1).write.parquet(landing)
+    monkeypatch.setattr(jobs, "upsert_latest", lambda *_: lambda batch, _id: seen.append(
+        (sorted(r.record_id for r in batch.collect()), batch._jdf.queryExecution().executedPlan().toString())))
+    jobs.start_records_upsert(
+        jobs.page_stream(spark, landing), lambda: spark.createDataFrame([(1, 7)], "chain_id bigint, spec_id bigint"),
+        lambda: spark.createDataFrame([(7, True, "$.data")], "spec_id bigint, valid boolean, records_path string"),
+        str(tmp_path / "t"), str(tmp_path / "checkpoint")).awaitTermination()
+    [(records, plan)] = seen
+    assert records == ["a", "b"] and "hashpartitioning(_page" in plan
